@@ -34,17 +34,17 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start:
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ordered = cut_lineage(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
     mid = F.monotonically_increasing_id()
-    tagged = ordered.withColumn("_qpos", mid)
-    part = F.shiftright(F.col("_qpos"), _POSITION_BITS)
-    sizes = tagged.groupBy(part.alias("_qpart")).agg(F.count(F.lit(1)).alias("_qn"))
+    tagged = ordered.withColumn("_nr_pos", mid)
+    part = F.shiftright(F.col("_nr_pos"), _POSITION_BITS)
+    sizes = tagged.groupBy(part.alias("_nr_part")).agg(F.count(F.lit(1)).alias("_nr_n"))
     offsets = sizes.select(
-        "_qpart",
-        (F.sum("_qn").over(Window.orderBy("_qpart").rowsBetween(Window.unboundedPreceding, -1))).alias("_qoff"),
-    ).fillna(0, subset=["_qoff"])
+        "_nr_part",
+        (F.sum("_nr_n").over(Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_nr_off"),
+    ).fillna(0, subset=["_nr_off"])
     # One row per partition: the broadcast is bounded by the partition count, not the data.
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_qpart"), "inner")
-    local = F.col("_qpos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return numbered.withColumn(name, F.col("_qoff") + local + F.lit(start)).drop("_qpos", "_qpart", "_qn", "_qoff")
+    numbered = tagged.join(F.broadcast(offsets), part == F.col("_nr_part"), "inner")
+    local = F.col("_nr_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
+    return numbered.withColumn(name, F.col("_nr_off") + local + F.lit(start)).drop("_nr_pos", "_nr_part", "_nr_n", "_nr_off")
 
 
 def rank_table(
@@ -53,9 +53,12 @@ def rank_table(
     by: Sequence[str] = (),
     buckets: int = 64,
     accuracy: int = 10000,
+    weight: str | None = None,
 ) -> DataFrame:
     """Distinct non-NULL values of ``value`` per ``by`` group, with exact tie counts.
 
+    With ``weight``, each input row stands for that many rows (input already folded to counts).
+
     Columns: ``by...``, ``value``, ``n_value`` (rows holding the value), ``rows_before`` (rows in
     the group with a strictly smaller value), ``group_rows`` (non-NULL rows in the group).
     Average rank (1-based) is ``rows_before + (n_value + 1) / 2``.
@@ -63,9 +66,10 @@ def rank_table(
     by = list(by)
     if not by:
         # A constant group keeps every join below an equi-join on a broadcast side.
-        ranked = rank_table(df.withColumn("_qall", F.lit(0)), value, ["_qall"], buckets, accuracy)
+        ranked = rank_table(df.withColumn("_qall", F.lit(0)), value, ["_qall"], buckets, accuracy, weight)
         return ranked.drop("_qall")
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("n_value"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(rows.cast("bigint").alias("n_value"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*by).agg(
         F.percentile_approx(value, probs, accuracy).alias("_qbounds"),
@@ -76,10 +80,10 @@ def rank_table(
     bucketed = counts.join(F.broadcast(bounds), by, "inner").withColumn("_qbucket", bucket).drop("_qbounds")
     totals = bucketed.groupBy(*by, "_qbucket").agg(F.sum("n_value").alias("_qbucket_rows"))
     running = Window.partitionBy(*by).orderBy("_qbucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_qbucket", F.coalesce(F.sum("_qbucket_rows").over(running), F.lit(0)).alias("_qoff"))
+    offsets = totals.select(*by, "_qbucket", F.coalesce(F.sum("_qbucket_rows").over(running), F.lit(0)).alias("_nr_off"))
     inside = Window.partitionBy(*by, "_qbucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.join(F.broadcast(offsets), [*by, "_qbucket"], "inner").withColumn(
-        "rows_before", (F.col("_qoff") + F.coalesce(F.sum("n_value").over(inside), F.lit(0))).cast("bigint")
+        "rows_before", (F.col("_nr_off") + F.coalesce(F.sum("n_value").over(inside), F.lit(0))).cast("bigint")
     )
     return ranked.select(*by, value, "n_value", "rows_before", F.col("group_rows").cast("bigint").alias("group_rows"))
 
