@@ -94,3 +94,18 @@ def repair_sales_amounts(sales: Col, qty: Col, price: Col) -> tuple[Column, Colu
     derived_price = F.when((q != 0) & s.isNotNull(), ((s - s % q) / q).cast("bigint"))
     new_price = F.when(p.isNull() | (p <= 0), derived_price).otherwise(p)
     return new_sales.cast("int"), new_price.cast("int")
+
+
+def replace_missing(c: Col, fill=None, sentinel=None) -> Column:
+    """NULL -> ``fill`` (when given); a ``sentinel`` value -> NULL (when given)."""
+    out = _c(c)
+    if sentinel is not None:
+        out = F.nullif(out, F.lit(sentinel))
+    if fill is not None:
+        out = F.coalesce(out, F.lit(fill))
+    return out
+
+
+def prefer_source(primary: Col, fallback: Col, unknown: str = "n/a") -> Column:
+    """The primary value unless it is the ``unknown`` marker, then the fallback, then the marker."""
+    return F.coalesce(F.nullif(_c(primary), F.lit(unknown)), _c(fallback), F.lit(unknown))

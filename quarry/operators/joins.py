@@ -58,3 +58,13 @@ def exists_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: C
     """Correlated ``EXISTS`` on several keys: a left-semi join (never multiplies left rows)."""
     filtered = right.where(where) if where is not None else right
     return left.join(filtered.select(*keys), list(keys), "left_semi")
+
+
+def attach_global_stats(df: DataFrame, aggs: dict[str, Column]) -> DataFrame:
+    """Put whole-table scalars (e.g. means for centring) on every row.
+
+    The one-row aggregate is computed first and applied as literals, so the row-level plan has
+    no join at all and the scalars can be folded into expressions.
+    """
+    row = df.agg(*[a.alias(n) for n, a in aggs.items()]).first()
+    return df.withColumns({n: F.lit(row[n]) for n in aggs})

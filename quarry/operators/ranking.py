@@ -151,3 +151,33 @@ def interpolated_quantiles(
     return pivoted.select(
         *by, "q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).cast("double").alias("quantile")
     )
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Column], drop_null_keys: bool = True) -> DataFrame:
+    """Each key's first row in the ``newest_first`` order (ties go to the smaller remaining columns).
+
+    Implemented as ``min(struct(order..., row))`` per key, an aggregate that combines map-side:
+    a key repeated across a large share of the rows is reduced before the shuffle instead of
+    being sorted in one task. ``newest_first`` expressions must sort ascending (negate or
+    invert descending keys before passing them).
+    """
+    keys = list(keys)
+    payload = [c for c in df.columns if c not in keys]
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    src = df.where(~any_null) if drop_null_keys else df
+    order = [e.alias(f"_o{i}") for i, e in enumerate(newest_first)]
+    best = src.groupBy(*keys).agg(F.min(F.struct(*order, *[F.col(c) for c in payload])).alias("_r"))
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload])
+
+
+def close_validity(df: DataFrame, keys: Sequence[str], start: str, name: str = "end_date") -> DataFrame:
+    """End of each version = the day before the key's next strictly later start; NULL for the last."""
+    day = F.unix_date(F.to_date(start))
+    later = Window.partitionBy(*keys).orderBy(F.col("_cv_day")).rangeBetween(1, Window.unboundedFollowing)
+    return (
+        df.withColumn("_cv_day", day)
+        .withColumn(name, F.date_sub(F.date_from_unix_date(F.when(F.col("_cv_day").isNotNull(), F.min("_cv_day").over(later))), 1))
+        .drop("_cv_day")
+    )

@@ -116,3 +116,16 @@ def concat_rows(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def filter_rows(df: DataFrame, predicate: Column | str, args: Mapping[str, object] | None = None) -> DataFrame:
+    """Rows where ``predicate`` is true; a SQL text predicate may use named ``:param`` markers
+    bound from ``args`` (values are bound, never pasted into the text)."""
+    if isinstance(predicate, str):
+        view = f"_filter_rows_{abs(hash((id(df), predicate))) % 10**9}"
+        df.createOrReplaceTempView(view)
+        try:
+            return df.sparkSession.sql(f"SELECT * FROM {view} WHERE {predicate}", args=dict(args or {}))
+        finally:
+            df.sparkSession.catalog.dropTempView(view)
+    return df.where(predicate)

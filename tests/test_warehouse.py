@@ -119,3 +119,29 @@ def test_surrogate_keys_are_gap_free(spark, sf001):
     dim = W.dim_customers(spark, sf001)
     stats = dim.agg(F.min("customer_key"), F.max("customer_key"), F.count_distinct("customer_key"), F.count("*")).first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_generic_building_blocks(spark):
+    from quarry.functions.clean import prefer_source, replace_missing
+    from quarry.operators.joins import attach_global_stats, not_in_join
+    from quarry.operators.ranking import close_validity, latest_per_key
+    from quarry.operators.relational import filter_rows
+
+    df = spark.createDataFrame([(1, "a", 3), (1, "b", 5), (2, None, 1), (None, "z", 9)], "k bigint, s string, v int")
+    latest = {r["k"]: r["s"] for r in latest_per_key(df, ["k"], [-F.col("v")]).collect()}
+    assert latest == {1: "b", 2: None}
+    assert [r[0] for r in df.select(replace_missing("s", fill="n/a")).collect()] == ["a", "b", "n/a", "z"]
+    assert [r[0] for r in df.select(prefer_source(F.lit("n/a"), "s")).collect()] == ["a", "b", "n/a", "z"]
+    centred = attach_global_stats(df, {"mean_v": F.avg("v")})
+    assert {r["mean_v"] for r in centred.collect()} == {4.5}
+    assert filter_rows(df, "v > :lo", {"lo": 2}).count() == 3
+    versions = spark.createDataFrame([("x", dt.date(2020, 1, 1)), ("x", dt.date(2020, 3, 1))], "k string, start date")
+    ends = sorted(r["end_date"] or dt.date.max for r in close_validity(versions, ["k"], "start").collect())
+    assert ends == [dt.date(2020, 2, 29), dt.date.max]
+    left = spark.createDataFrame([(1,), (2,), (None,)], "k bigint")
+    one = spark.createDataFrame([(1,)], "k bigint")
+    with_null = spark.createDataFrame([(1,), (None,)], "k bigint")
+    empty = spark.createDataFrame([], "k bigint")
+    assert sorted(r[0] for r in not_in_join(left, one, "k", "k").collect()) == [2]
+    assert not_in_join(left, with_null, "k", "k").count() == 0
+    assert not_in_join(left, empty, "k", "k").count() == 3
