@@ -110,6 +110,13 @@ def sales_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sales_by_customer_profile(silver_sales(spark, data_dir), products, customers)
 
 
+def yearly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per order year and category: the trend view of the warehouse's analytics goals."""
+    products = _current_products(spark, data_dir).select("product_number", "category")
+    customers = _customer_rows(spark, data_dir).select("customer_id")
+    return R.yearly_sales_trend(silver_sales(spark, data_dir), products, customers)
+
+
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, dim_p, _ = _gold(spark, data_dir)
     return R.sales_by_product(fact, dim_p)

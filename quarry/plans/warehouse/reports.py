@@ -91,3 +91,27 @@ def monthly_category_sales(fact: DataFrame, dim_products_df: DataFrame, year: in
         F.count(F.lit(1)).cast("bigint").alias("order_lines"),
         F.count_distinct("order_number").cast("bigint").alias("orders"),
     )
+
+
+def yearly_sales_trend(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order year and product category: total sales, lines and distinct orders over the fact rows.
+
+    ``products`` has one row per product dimension row (product_number, category) and
+    ``customers`` one row per customer dimension row (customer_id). A line stands for one fact
+    row per matching product row and customer row, so lines are joined to the product rows and
+    weighted by their customer's row count (1 when unmatched). Lines without an order date form
+    the NULL year.
+    """
+    prod = products.select(F.col("product_number").alias("_pn"), "category")
+    weights = customers.groupBy(F.col("customer_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_w"))
+    lines = (
+        sales.select("sls_prd_key", "sls_cust_id", "sls_ord_num", "sls_sales", F.year("sls_order_dt").alias("order_year"))
+        .join(broadcast_if_small(prod), F.col("sls_prd_key") == F.col("_pn"), "left")
+        .join(broadcast_if_small(weights), F.col("sls_cust_id") == F.col("_cid"), "left")
+    )
+    w = F.coalesce(F.col("_w"), F.lit(1))
+    return lines.groupBy("order_year", "category").agg(
+        F.sum(F.col("sls_sales") * w).cast("bigint").alias("total_sales"),
+        F.sum(w).cast("bigint").alias("order_lines"),
+        F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
+    )

@@ -258,3 +258,11 @@ b AS (SELECT CASE WHEN sls_price BETWEEN 0 AND 500 THEN '0-0.5K'
                   WHEN sls_price BETWEEN 3001 AND 6000 THEN '3K- 6K' ELSE '>6K' END AS bucket FROM s_sales)
 SELECT bucket, count(*) AS lines, repeat('*', CAST(floor(count(*) / 5.0 + 0.5) AS INTEGER)) AS bar FROM b GROUP BY 1
 """
+
+YEARLY_SALES_TREND = f"""
+WITH {_GOLD}
+SELECT year(f.order_date) AS order_year, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       count(*) AS order_lines, count(DISTINCT f.order_number) AS orders
+FROM g_fact f LEFT JOIN g_products p ON f.product_key = p.product_key
+GROUP BY 1, 2
+"""

@@ -89,7 +89,7 @@ def test_distribution_helpers_against_published_values():
     assert chi2_sf(7.2, 2) == pytest.approx(math.exp(-3.6))
 
 
-def _shapiro_reference(x: np.ndarray) -> tuple[float, float]:
+def _shapiro_direct(x: np.ndarray) -> tuple[float, float]:
     """Row-at-a-time Royston (1995) computation, written directly from the published algorithm."""
     from statistics import NormalDist
 
@@ -123,12 +123,12 @@ def _shapiro_reference(x: np.ndarray) -> tuple[float, float]:
     return w, 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def test_shapiro_wilk_matches_reference_computation(spark, data_root, cohort_pd):
+def test_shapiro_wilk_matches_direct_computation(spark, data_root, cohort_pd):
     got = {(r["Cancer_Stage"], r["measure"]): r for r in C.stage_normality(spark, f"{data_root}/odd").collect()}
     for (stage, measure), row in got.items():
         col = {"cost": "Treatment_Cost_USD", "survival": "Survival_Years"}[measure]
         x = cohort_pd.loc[cohort_pd["Cancer_Stage"] == stage, col].dropna().to_numpy()
-        w, p = _shapiro_reference(x)
+        w, p = _shapiro_direct(x)
         assert row["n"] == len(x)
         assert row["w"] == pytest.approx(w, abs=1e-9)
         assert row["p_value"] == pytest.approx(p, rel=1e-6, abs=1e-300)

@@ -44,6 +44,7 @@ PAIRS = [
     ("sales_numeric_summary", SQL.SALES_NUMERIC_SUMMARY),
     ("sales_amount_outliers", SQL.SALES_AMOUNT_OUTLIERS),
     ("sales_price_ranges", SQL.SALES_PRICE_RANGES),
+    ("yearly_sales_trend", SQL.YEARLY_SALES_TREND),
 ]
 
 
