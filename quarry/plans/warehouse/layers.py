@@ -49,7 +49,8 @@ def read_source(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFr
     """Read one delivered extract with its declared schema (CSV with header, or Parquet)."""
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        return (reader.option("header", True).option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     return reader.format(fmt).load(path)
 
 
@@ -60,7 +61,7 @@ def load_bronze(spark: SparkSession, sources: Mapping[str, str], bronze_root: st
     stops the run (later tables untouched) and the error is raised after being logged.
     """
     steps = [
-        (name, read_source(spark, sources[name], schema, fmt), f"{bronze_root}/{name}")
+        (name, (lambda n=name, s=schema: read_source(spark, sources[n], s, fmt)), f"{bronze_root}/{name}")
         for name, schema in BRONZE_SCHEMAS.items()
     ]
     return run_logged_loads(spark, steps, "rows_loaded")

@@ -23,6 +23,8 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) ->
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -52,8 +54,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export with a header row; one folder of part files, written in parallel."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Export with a header row; one folder of part files, written in parallel.
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them unless told not to),
+    so padded raw values survive the round trip.
+    """
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def counted_write(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> int:
@@ -93,19 +100,19 @@ def import_tables(
     return spark.createDataFrame(results, "table_name string, rows_loaded bigint")
 
 
-def run_logged_loads(
-    spark: SparkSession, steps: list[tuple[str, DataFrame, str]], count_label: str
-) -> DataFrame:
+def run_logged_loads(spark: SparkSession, steps: list[tuple[str, object, str]], count_label: str) -> DataFrame:
     """Run full-refresh writes in order, logging rows and seconds; stop and raise at the first failure.
 
-    ``steps`` holds (table name, frame, target path). Returns the run log with columns
-    ``table_name``, ``<count_label>``, ``status``, ``seconds``.
+    ``steps`` holds (table name, frame or a function returning it, target path); a function is
+    called only when its turn comes, so a source that cannot be read fails at its own step and
+    leaves later targets untouched. Returns the run log with columns ``table_name``,
+    ``<count_label>``, ``status``, ``seconds``.
     """
     rows = []
     for name, frame, target in steps:
         start = time.monotonic()
         try:
-            written = full_refresh(frame, target)
+            written = full_refresh(frame() if callable(frame) else frame, target)
         except Exception:
             log.exception("load of %s failed after %.1f s; later tables untouched", name, time.monotonic() - start)
             raise
