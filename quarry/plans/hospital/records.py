@@ -108,7 +108,7 @@ def table_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     for child, col, parent, pcol in REFERENCES:
         df = tables[child]
         keys = tables[parent].select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        orphans = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_ref"), "left_anti")
+        orphans = df.where(F.col(col).isNotNull()).join(broadcast_if_small(keys), F.col(col) == F.col("_ref"), "left_anti")
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"),
             F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name")))

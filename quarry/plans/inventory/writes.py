@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.quality import violation_rows
 from quarry.operators.ranking import number_rows
 from quarry.sources.files import counted_write, import_tables
@@ -58,7 +59,7 @@ def receive_open_reorders(tables: Mapping[str, DataFrame], out: str, as_of: dt.d
     shipments, entries = tables["shipments"], tables["stock_entries"]
     is_open = F.upper(F.trim("status")).isin("ORDERED", "PENDING")
     known = products.select("product_id", F.col("supplier_id").alias("_supplier"), F.lit(True).alias("_known"))
-    open_rows = reorders.where(is_open).join(known, "product_id", "left")
+    open_rows = reorders.where(is_open).join(broadcast_if_small(known), "product_id", "left")
     received = number_rows(
         open_rows.where(F.col("_known")).select("reorder_id"), [F.asc("reorder_id")], "_seq"
     )
@@ -211,7 +212,9 @@ def inventory_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     for child, col, parent in references:
         df = tables[child]
         parent_keys = tables[parent].select(F.col(col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        orphans = df.where(F.col(col).isNotNull()).join(parent_keys, F.col(col) == F.col("_pk"), "left_anti")
+        # Parent key sets are small next to the ledgers: broadcast them (after a size check) so a
+        # product holding much of the activity is never concentrated by a shuffle.
+        orphans = df.where(F.col(col).isNotNull()).join(broadcast_if_small(parent_keys), F.col(col) == F.col("_pk"), "left_anti")
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"),
             F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name")))
