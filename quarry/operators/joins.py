@@ -14,7 +14,9 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only after checking the row count; a larger side stays a shuffle join.
 
-    The count reads at most ``max_rows + 1`` rows, so the check is cheap for big inputs too.
+    Meant for sides read from tables (a Parquet count is answered mostly from file metadata and
+    reads at most ``max_rows + 1`` rows). For sides computed on the fly, leave the choice to the
+    planner and adaptive execution instead: counting would run the side's whole plan twice.
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quarry.operators import quality as Q
 from quarry.operators import stats as T
 from quarry.operators.aggregate import conditional_share, equal_width_histogram, value_counts
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import interpolated_quantiles
 
 NUMERIC = [
@@ -130,7 +129,7 @@ def encode(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
     out = df
     for c in cols:
         lookup = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        out = out.join(broadcast_if_small(lookup), F.col(c) == F.col(f"_v_{c}"), "left")
+        out = out.join(lookup, F.col(c) == F.col(f"_v_{c}"), "left")
         out = out.withColumn(c, F.col(f"_code_{c}")).drop(f"_v_{c}", f"_code_{c}")
     return out
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import pivot_mean
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.stats import pearson_pairs
 from quarry.sources.files import write_csv
 from quarry.sources.paged_json import page_records
@@ -76,7 +75,7 @@ def indicator_observations(pages: DataFrame, countries: DataFrame,
         F.col("date").try_cast("int").alias("year"), "value",
     ).where(F.col("year") > FIRST_YEAR_EXCLUSIVE)
     tagged = obs.join(F.broadcast(group_table(pages.sparkSession, groups)), "indicator_id", "inner")
-    joined = tagged.join(broadcast_if_small(countries), "country_id", "inner")
+    joined = tagged.join(countries, "country_id", "inner")
     return joined.drop("indicator_id", "name", "id")
 
 

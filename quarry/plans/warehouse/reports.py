@@ -5,6 +5,11 @@ the dimensions to the much smaller partial aggregate: the fact table is scanned
 shuffled row by row, and a hot product or customer is folded map-side before any exchange.
 Results equal the ones computed over the materialised fact rows, fan-out included, because each
 partial aggregate is joined to every dimension row its natural key matches.
+
+Dimension sides built on the fly (not read from a materialised table) are left to Spark's join
+selection: small ones are broadcast from the planner's size estimate, and adaptive execution
+switches a shuffle join to a broadcast at runtime when the measured side is small. An explicit
+row count would re-run the side's whole plan just to size it.
 """
 
 from __future__ import annotations
@@ -23,14 +28,12 @@ def sales_by_category_country(sales: DataFrame, products: DataFrame, customers:
     dimension row).
     """
     prod = products.select(F.col("product_number").alias("_pn"), "category")
-    lines = sales.select("sls_prd_key", "sls_cust_id", "sls_sales").join(
-        broadcast_if_small(prod), F.col("sls_prd_key") == F.col("_pn"), "left"
-    )
+    lines = sales.select("sls_prd_key", "sls_cust_id", "sls_sales").join(prod, F.col("sls_prd_key") == F.col("_pn"), "left")
     per_customer = lines.groupBy("category", "sls_cust_id").agg(
         F.sum("sls_sales").alias("_sales"), F.count(F.lit(1)).alias("_lines")
     )
     cust = customers.select(F.col("customer_id").alias("_cid"), "country")
-    joined = per_customer.join(broadcast_if_small(cust), F.col("sls_cust_id") == F.col("_cid"), "left")
+    joined = per_customer.join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
     return joined.groupBy("category", "country").agg(
         F.sum("_sales").cast("bigint").alias("total_sales"),
         F.sum("_lines").cast("bigint").alias("order_lines"),
@@ -47,15 +50,13 @@ def sales_by_customer_profile(sales: DataFrame, products: DataFrame, customers:
     matches is one distinct customer of its profile group.
     """
     weights = products.groupBy(F.col("product_number").alias("_pn")).agg(F.count(F.lit(1)).alias("_w"))
-    lines = sales.select("sls_prd_key", "sls_cust_id", "sls_sales").join(
-        broadcast_if_small(weights), F.col("sls_prd_key") == F.col("_pn"), "left"
-    )
+    lines = sales.select("sls_prd_key", "sls_cust_id", "sls_sales").join(weights, F.col("sls_prd_key") == F.col("_pn"), "left")
     w = F.coalesce(F.col("_w"), F.lit(1))
     per_customer = lines.groupBy("sls_cust_id").agg(
         F.sum(F.col("sls_sales") * w).alias("_sales"), F.sum(w).alias("_lines")
     )
     cust = customers.select(F.col("customer_id").alias("_cid"), "country", "gender", "marital_status")
-    joined = per_customer.join(broadcast_if_small(cust), F.col("sls_cust_id") == F.col("_cid"), "left")
+    joined = per_customer.join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
     return joined.groupBy("country", "gender", "marital_status").agg(
         F.sum("_sales").cast("bigint").alias("total_sales"),
         F.count_if(F.col("_cid").isNotNull()).cast("bigint").alias("customers"),
@@ -106,8 +107,8 @@ def yearly_sales_trend(sales: DataFrame, products: DataFrame, customers: DataFra
     weights = customers.groupBy(F.col("customer_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_w"))
     lines = (
         sales.select("sls_prd_key", "sls_cust_id", "sls_ord_num", "sls_sales", F.year("sls_order_dt").alias("order_year"))
-        .join(broadcast_if_small(prod), F.col("sls_prd_key") == F.col("_pn"), "left")
-        .join(broadcast_if_small(weights), F.col("sls_cust_id") == F.col("_cid"), "left")
+        .join(prod, F.col("sls_prd_key") == F.col("_pn"), "left")
+        .join(weights, F.col("sls_cust_id") == F.col("_cid"), "left")
     )
     w = F.coalesce(F.col("_w"), F.lit(1))
     return lines.groupBy("order_year", "category").agg(
