@@ -284,3 +284,18 @@ def suppliers_per_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_of_default() -> dt.date:
     return dt.date(2026, 1, 1)
+
+
+def inventory_directory(tables: dict[str, DataFrame], kind: str) -> DataFrame:
+    """The application's lookup lists: 'categories' (distinct, sorted), 'suppliers' (names, sorted),
+    'products' (id and name by name) or 'contacts' (the supplier contact directory)."""
+    products, suppliers = tables["products"], tables["suppliers"]
+    if kind == "categories":
+        return products.select("category").where(F.col("category").isNotNull()).distinct().orderBy("category")
+    if kind == "suppliers":
+        return suppliers.select("supplier_id", "supplier_name").orderBy("supplier_name", "supplier_id")
+    if kind == "products":
+        return products.select("product_id", "product_name").orderBy("product_name", "product_id")
+    if kind == "contacts":
+        return supplier_contacts(suppliers)
+    raise ValueError(f"unknown directory {kind!r}")

@@ -154,3 +154,15 @@ def test_import_refuses_existing_tables(spark, sf0001):
     with pytest.raises(Exception):
         J.import_inventory(spark, sf0001, target)
     assert spark.read.parquet(f"{target}/products").count() == log["products"]
+
+
+def test_directory_lists(spark, sf0001):
+    from quarry.plans.inventory.reads import inventory_directory
+
+    tables = W.read_inventory(spark, sf0001)
+    cats = [r[0] for r in inventory_directory(tables, "categories").collect()]
+    assert cats == sorted(set(r["category"] for r in tables["products"].collect()))
+    names = [r["product_name"] for r in inventory_directory(tables, "products").collect()]
+    assert names == sorted(names)
+    with pytest.raises(ValueError):
+        inventory_directory(tables, "nothing")
