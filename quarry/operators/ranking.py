@@ -65,9 +65,7 @@ def rank_table(
     """
     by = list(by)
     if not by:
-        # A constant group keeps every join below an equi-join on a broadcast side.
-        ranked = rank_table(df.withColumn("_qall", F.lit(0)), value, ["_qall"], buckets, accuracy, weight)
-        return ranked.drop("_qall")
+        return _rank_table_whole(df, value, buckets, accuracy, weight)
     rows = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(rows.cast("bigint").alias("n_value"))
     probs = [i / buckets for i in range(1, buckets)]
@@ -88,6 +86,27 @@ def rank_table(
     return ranked.select(*by, value, "n_value", "rows_before", F.col("group_rows").cast("bigint").alias("group_rows"))
 
 
+def _rank_table_whole(df: DataFrame, value: str, buckets: int, accuracy: int, weight: str | None) -> DataFrame:
+    """``rank_table`` without groups: the bucket bounds and the row total are one small
+    aggregate, applied as literals, so no join against a one-row table is needed."""
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(rows.cast("bigint").alias("n_value"))
+    probs = [i / buckets for i in range(1, buckets)]
+    stats = counts.agg(F.percentile_approx(value, probs, accuracy).alias("b"), F.sum("n_value").alias("n")).first()
+    bounds, total = list(stats["b"] or []), int(stats["n"] or 0)
+    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(value))) if bounds else F.lit(0)
+    bucketed = counts.withColumn("_qbucket", bucket)
+    totals = bucketed.groupBy("_qbucket").agg(F.sum("n_value").alias("_qbucket_rows"))
+    # At most ``buckets`` rows: the running sum over them is tiny.
+    running = Window.orderBy("_qbucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_qbucket", F.coalesce(F.sum("_qbucket_rows").over(running), F.lit(0)).alias("_nr_off"))
+    inside = Window.partitionBy("_qbucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.join(F.broadcast(offsets), "_qbucket", "inner").withColumn(
+        "rows_before", (F.col("_nr_off") + F.coalesce(F.sum("n_value").over(inside), F.lit(0))).cast("bigint")
+    )
+    return ranked.select(value, "n_value", "rows_before", F.lit(total).cast("bigint").alias("group_rows"))
+
+
 def average_rank(rank_rows: DataFrame) -> Column:
     """1-based average rank of a ``rank_table`` row (ties share the mean of their positions)."""
     return F.col("rows_before") + (F.col("n_value") + F.lit(1)) / F.lit(2.0)
@@ -121,6 +140,37 @@ def order_statistics(rank_rows: DataFrame, value: str, positions: DataFrame, by:
     )
 
 
+def _whole_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
+    """Ungrouped quantiles: the needed order positions are known literals once the row total is,
+    so the distinct-value table is filtered to the values covering them (a handful of rows)."""
+    ranks = rank_table(df, value)
+    first = ranks.select("group_rows").first()
+    spark = df.sparkSession
+    if first is None:
+        return spark.createDataFrame([], "q double, quantile double")
+    n = int(first[0])
+    wanted = []
+    for q in probs:
+        h = (n - 1) * float(q)
+        lo = int(h // 1)
+        wanted.append((float(q), h, lo, "lo"))
+        wanted.append((float(q), h, min(lo + 1, n - 1), "hi"))
+    covers = F.lit(False)
+    for _, _, pos, _ in wanted:
+        covers = covers | ((F.col("rows_before") <= pos) & (F.lit(pos) < F.col("rows_before") + F.col("n_value")))
+    hits = ranks.where(covers).select(
+        F.col(value).cast("double").alias("v"), "rows_before", "n_value",
+        F.explode(F.array(*[F.struct(F.lit(q).alias("q"), F.lit(h).alias("h"), F.lit(pos).alias("pos"), F.lit(part).alias("part"))
+                            for q, h, pos, part in wanted])).alias("_w"),
+    ).where((F.col("rows_before") <= F.col("_w.pos")) & (F.col("_w.pos") < F.col("rows_before") + F.col("n_value")))
+    pivoted = hits.groupBy(F.col("_w.q").alias("q"), F.col("_w.h").alias("h")).agg(
+        F.max(F.when(F.col("_w.part") == "lo", F.col("v"))).alias("_lo"),
+        F.max(F.when(F.col("_w.part") == "hi", F.col("v"))).alias("_hi"),
+    )
+    frac = F.col("h") - F.floor("h")
+    return pivoted.select("q", (F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac).cast("double").alias("quantile"))
+
+
 def interpolated_quantiles(
     df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -131,8 +181,7 @@ def interpolated_quantiles(
     """
     by = list(by)
     if not by:
-        out = interpolated_quantiles(df.withColumn("_qall", F.lit(0)), value, probs, ["_qall"])
-        return out.drop("_qall")
+        return _whole_quantiles(df, value, probs)
     ranks = rank_table(df, value, by)
     groups = ranks.select(*by, "group_rows").distinct()
     wanted = groups.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in probs]))).withColumn(
