@@ -160,13 +160,22 @@ def _scalar_moments(products: DataFrame, x: str, y: str):
     ).first()
 
 
-def price_stock_moments(products: DataFrame, x: str = "price", y: str = "stock_quantity") -> DataFrame:
-    """Covariance, correlation and slope as the original worksheet computes them.
-
-    Means use each column's own non-NULL rows while the covariance divisor counts all rows, and the
-    correlation divides the already rounded covariance by population deviations. Two passes:
-    whole-table scalars first, then centred sums with the scalars as literals.
+def price_stock_moments(products: DataFrame, x: str = "price", y: str = "stock_quantity", mode: str = "worksheet") -> DataFrame:
+    """Covariance, correlation and slope between two columns.
+
+    ``mode='worksheet'`` follows the original worksheet: means use each column's own non-NULL
+    rows while the covariance divisor counts all rows, and the correlation divides the already
+    rounded covariance by population deviations (two passes: whole-table scalars first, then
+    centred sums with the scalars as literals). ``mode='standard'`` gives the textbook sample
+    covariance, Pearson correlation and least-squares slope over rows where both are present.
     """
+    if mode == "standard":
+        xx, yy = F.col(x).cast("double"), F.col(y).cast("double")
+        return products.agg(
+            F.covar_samp(xx, yy).alias("covariance"),
+            F.try_divide(F.regr_sxy(yy, xx), F.sqrt(F.regr_sxx(yy, xx) * F.regr_syy(yy, xx))).alias("correlation"),
+            F.regr_slope(yy, xx).alias("slope"),
+        )
     m = _scalar_moments(products, x, y)
     spark = products.sparkSession
     schema = "covariance double, correlation double, slope double"

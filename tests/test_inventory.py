@@ -166,3 +166,14 @@ def test_directory_lists(spark, sf0001):
     assert names == sorted(names)
     with pytest.raises(ValueError):
         inventory_directory(tables, "nothing")
+
+
+def test_moments_worksheet_and_standard_modes(spark):
+    from quarry.plans.inventory.reads import price_stock_moments
+
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.0)], "price double, stock_quantity double")
+    ws = price_stock_moments(df).first()
+    std = price_stock_moments(df, mode="standard").first()
+    # Worksheet form: covariance 1.0 over n-1, then divided by population deviations (2/3 each).
+    assert ws["covariance"] == 1.0 and ws["correlation"] == 1.5 and ws["slope"] == 1.0
+    assert std["covariance"] == 1.0 and abs(std["correlation"] - 1.0) < 1e-12 and std["slope"] == 1.0
