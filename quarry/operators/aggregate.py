@@ -63,12 +63,13 @@ def grouped_measures(df: DataFrame, keys: Sequence[str], sums: Sequence[str] = (
 def value_counts(df: DataFrame, col: str, count_name: str = "rows", dropna: bool = True) -> DataFrame:
     """Frequency and percentage share of each value (share of non-NULL rows when ``dropna``).
 
-    The total comes from a window over the small grouped result, never from the raw rows.
+    The total is one scalar aggregate applied as a literal, so no window gathers the grouped
+    rows into one task however many distinct values there are.
     """
     src = df.where(F.col(col).isNotNull()) if dropna else df
     counts = src.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy(F.lit(0)))
-    return counts.withColumn("percent", F.lit(100.0) * F.col(count_name) / total)
+    total = src.count()
+    return counts.withColumn("percent", F.try_divide(F.lit(100.0) * F.col(count_name), F.lit(float(total))))
 
 
 def grouped_distinct_count(df: DataFrame, key: str, col: str, name: str) -> DataFrame:
