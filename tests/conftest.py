@@ -40,7 +40,8 @@ def sf0001(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="quarry-tests", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "8g"})
+                            conf={"spark.driver.memory": "8g",
+                                  "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-test-warehouse-")})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-ckpt-"))
     yield session
