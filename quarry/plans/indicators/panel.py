@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import pivot_mean
-from quarry.operators.stats import pearson_pairs
 from quarry.sources.files import write_csv
 from quarry.sources.paged_json import page_records
 
@@ -93,12 +92,19 @@ def indicator_relationships(observations: DataFrame, category: str = "health_ind
     if not pairs:
         return observations.sparkSession.createDataFrame(
             [], "indicator_a string, indicator_b string, n bigint, r double, slope double, intercept double")
-    corr = pearson_pairs(wide, pairs)
-    fits = wide.agg(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                 F.regr_slope(F.col(f"`{b}`"), F.col(f"`{a}`")).alias("slope"),
-                 F.regr_intercept(F.col(f"`{b}`"), F.col(f"`{a}`")).alias("intercept")).alias(f"f{i}")
-        for i, (a, b) in enumerate(pairs)
-    ]).select(F.inline(F.array(*[F.col(f"f{i}") for i in range(len(pairs))])))
-    return corr.join(fits, (corr["col_a"] == fits["a"]) & (corr["col_b"] == fits["b"])).select(
-        F.col("col_a").alias("indicator_a"), F.col("col_b").alias("indicator_b"), "n", "r", "slope", "intercept")
+    # One aggregate over the wide table gives every pair's co-moments; r, slope and intercept follow.
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        xa, yb = F.col(f"`{a}`"), F.col(f"`{b}`")
+        aggs.append(F.struct(
+            F.lit(a).alias("indicator_a"), F.lit(b).alias("indicator_b"),
+            F.regr_count(yb, xa).cast("bigint").alias("n"), F.regr_sxx(yb, xa).alias("sxx"),
+            F.regr_syy(yb, xa).alias("syy"), F.regr_sxy(yb, xa).alias("sxy"),
+            F.regr_avgx(yb, xa).alias("mx"), F.regr_avgy(yb, xa).alias("my"),
+        ).alias(f"p{i}"))
+    moments = wide.agg(*aggs).select(F.inline(F.array(*[F.col(f"p{i}") for i in range(len(pairs))])))
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0)
+    r = F.when(ok & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    slope = F.when(ok, F.col("sxy") / F.col("sxx"))
+    return moments.select("indicator_a", "indicator_b", "n", r.alias("r"), slope.alias("slope"),
+                          (F.col("my") - slope * F.col("mx")).alias("intercept"))

@@ -56,3 +56,26 @@ def test_observations_filter_years_and_join_countries(spark):
     out = P.indicator_observations(pages.where(F.col("key") == "obs"), dim).collect()
     assert sorted((r["year"], r["value"], r["category"]) for r in out) == [
         (2016, 16.0, "health_indicators"), (2017, 17.0, "health_indicators")]
+
+
+def test_relationships_match_numpy(spark):
+    import numpy as np
+
+    rows = []
+    for c in range(6):
+        for y in (2016, 2017, 2018):
+            a = float(c * 3 + y - 2016)
+            rows.append(("health_indicators", f"C{c}", y, "A", a))
+            rows.append(("health_indicators", f"C{c}", y, "B", 2 * a + (c % 2)))
+            if c != 0:
+                rows.append(("health_indicators", f"C{c}", y, "C", float((c * y) % 7)))
+    obs = spark.createDataFrame(rows, "category string, country_value string, year int, indicator_name string, value double")
+    got = {(r["indicator_a"], r["indicator_b"]): r for r in P.indicator_relationships(obs).collect()}
+    a = np.array([float(c * 3 + y) for c in range(6) for y in range(3)])
+    b = np.array([2 * (c * 3 + y) + (c % 2) for c in range(6) for y in range(3)], dtype=float)
+    slope, intercept = np.polyfit(a, b, 1)
+    ab = got[("A", "B")]
+    assert ab["n"] == 18
+    assert abs(ab["r"] - np.corrcoef(a, b)[0, 1]) < 1e-12
+    assert abs(ab["slope"] - slope) < 1e-9 and abs(ab["intercept"] - intercept) < 1e-9
+    assert got[("A", "C")]["n"] == 15
