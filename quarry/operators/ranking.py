@@ -87,14 +87,23 @@ def rank_table(
 
 
 def _rank_table_whole(df: DataFrame, value: str, buckets: int, accuracy: int, weight: str | None) -> DataFrame:
+    return _rank_table_whole_with_total(df, value, buckets, accuracy, weight)[0]
+
+
+def _rank_table_whole_with_total(
+    df: DataFrame, value: str, buckets: int, accuracy: int, weight: str | None
+) -> tuple[DataFrame, int]:
     """``rank_table`` without groups: the bucket bounds and the row total are one small
     aggregate, applied as literals, so no join against a one-row table is needed."""
     rows = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(rows.cast("bigint").alias("n_value"))
     probs = [i / buckets for i in range(1, buckets)]
     stats = counts.agg(F.percentile_approx(value, probs, accuracy).alias("b"), F.sum("n_value").alias("n")).first()
-    bounds, total = list(stats["b"] or []), int(stats["n"] or 0)
-    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(value))) if bounds else F.lit(0)
+    bounds, total = sorted(set(stats["b"] or [])), int(stats["n"] or 0)
+    # Bucket = number of bounds below the value, as plain comparisons (code-generated).
+    bucket = F.lit(0)
+    for b in bounds:
+        bucket = bucket + F.when(F.col(value) > F.lit(b), F.lit(1)).otherwise(F.lit(0))
     bucketed = counts.withColumn("_qbucket", bucket)
     totals = bucketed.groupBy("_qbucket").agg(F.sum("n_value").alias("_qbucket_rows"))
     # At most ``buckets`` rows: the running sum over them is tiny.
@@ -104,7 +113,8 @@ def _rank_table_whole(df: DataFrame, value: str, buckets: int, accuracy: int, we
     ranked = bucketed.join(F.broadcast(offsets), "_qbucket", "inner").withColumn(
         "rows_before", (F.col("_nr_off") + F.coalesce(F.sum("n_value").over(inside), F.lit(0))).cast("bigint")
     )
-    return ranked.select(value, "n_value", "rows_before", F.lit(total).cast("bigint").alias("group_rows"))
+    out = ranked.select(value, "n_value", "rows_before", F.lit(total).cast("bigint").alias("group_rows"))
+    return out, total
 
 
 def average_rank(rank_rows: DataFrame) -> Column:
@@ -143,12 +153,10 @@ def order_statistics(rank_rows: DataFrame, value: str, positions: DataFrame, by:
 def _whole_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
     """Ungrouped quantiles: the needed order positions are known literals once the row total is,
     so the distinct-value table is filtered to the values covering them (a handful of rows)."""
-    ranks = rank_table(df, value)
-    first = ranks.select("group_rows").first()
+    ranks, n = _rank_table_whole_with_total(df, value, 64, 10000, None)
     spark = df.sparkSession
-    if first is None:
+    if n == 0:
         return spark.createDataFrame([], "q double, quantile double")
-    n = int(first[0])
     wanted = []
     for q in probs:
         h = (n - 1) * float(q)
