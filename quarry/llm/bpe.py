@@ -84,10 +84,10 @@ def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY_ROWS) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` for each row of ``docs`` (``doc_id``, ``text``).
 
     The digests cover the ids as little-endian unsigned 32-bit integers and the decoded text in UTF-8,
-    special strings included. NULL texts count as empty; equal rows come back as often as they came.
+    special strings included; ``ids`` is packed as ``unpack`` reads it. NULL texts count as empty; equal rows come back as often as they came.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
 
@@ -102,10 +102,10 @@ def round_trip(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONAR
                 for doc, packed, copies in zip(*(part.column(c).to_pylist() for c in ("doc_id", "ids", "copies"))):
                     ids = unpack(packed)
                     decoded = " ".join(pieces[ids])
-                    rows += [(doc, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())] * copies
-                columns = list(zip(*rows)) or [[]] * 4
-                types = [pa.int64(), pa.int64(), pa.string(), pa.string()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                    rows += [(doc, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), packed)] * copies
+                columns = list(zip(*rows)) or [[]] * 5
+                types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()]
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 
-    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids binary"
     return encode_texts(docs, tokenizer_file, dictionary).mapInArrow(digest, schema)

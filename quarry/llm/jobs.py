@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, repetition, secrets, token_counts, token_files, url_filter
+from quarry.llm import bpe, decontamination, line_dedup, repetition, secrets, simhash, token_counts, token_files, url_filter
 from quarry.session import scratch_folder
 from quarry.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json")).drop("ids")
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,18 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     token_files.write_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), folder, end_id=1)
     return token_files.read_tokens(spark, folder)
+
+
+def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without later copies of repeated line runs."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its contained share."""
+    return decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
