@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, decontamination, line_dedup, repetition, secrets, simhash, token_counts, token_files, url_filter
+from quarry.llm import bpe, decontamination, line_dedup, repetition, secrets, simhash, substring_dedup, token_counts, token_files, url_filter
 from quarry.session import scratch_folder
 from quarry.sources.tables import read_table
 
@@ -60,3 +60,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that every document shares with earlier ones, and a digest of the rest."""
+    return substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept")
