@@ -19,7 +19,8 @@ _DOC = ["_id", "_mark"]
 def _repeated(runs: DataFrame) -> DataFrame:
     """The runs whose rank occurs more than once, with ``later`` for all but the first of each rank."""
     place = F.struct("_id", "_mark", "pos")
-    groups = runs.groupBy("rank").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
+    # Stored first, so that adaptive execution can split a rank with very many runs in the join.
+    groups = cut_lineage(runs.groupBy("rank").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n"))
     return cut_lineage(runs.join(groups, "rank").withColumn("later", place != F.col("first")).drop("first"))
 
 

@@ -88,9 +88,10 @@ def plan_probes(n: int, together: np.ndarray, distance: int) -> list[tuple[list[
     If every group differed by more than its error, the distance would exceed the sum of errors plus
     the number of groups, less one; so errors plus one must sum to ``distance + 1``.
     """
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(together) / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    correlation = np.abs(together / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread)
+    correlation = np.abs(together / n - np.outer(share, share)) / np.outer(spread, spread)
     best: tuple[float, list[tuple[list[int], int]]] = (np.inf, [])
     for count in range(2, distance + 2) if distance else [1]:
         plans: dict[int, tuple[float, list[tuple[list[int], int]]]] = {0: (0.0, [])}
