@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding of whole texts through a table of distinct words.
 
-The corpus is split at white space, every distinct word is encoded once, and ids are put back by
-position. Frequent words come from a bounded dictionary held by each task; the others are joined from
-the word table and fill the gaps left for them. Decoding looks every id up in the id-to-piece table.
+The corpus is split at white space, every distinct word is encoded once, and ids are put back by position.
+Frequent words form a bounded table that each task holds: a document travels as their codes, with gaps for
+rarer words. Those are brought together by word, encoded once, and joined back into the gaps. Decoding looks
+every id up in the id-to-piece table.
 """
 
 from __future__ import annotations
@@ -15,72 +16,99 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.vocabulary import DICTIONARY_ROWS, build_table, frequent_part, load_tokenizer, read_spec, split_words
+from quarry.llm.vocabulary import count_pieces, encode_pieces, frequent_part, load_tokenizer, read_spec, split_words
+from quarry.session import scratch_folder
 
-_GAPPED = "doc bigint, mark bigint, known binary, gaps array<int>, words array<string>"
+DICTIONARY_ROWS = 800_000  # about 150 MB in a Python worker
+_GAP = (1 << 24) - 1
+_GAPPED = "doc bigint, id bigint, own bigint, codes binary, words array<string>"
+
+
+def _pack_codes(codes: list[int]) -> bytes:
+    """Codes under 2**24 by byte plane, which compresses better than whole numbers."""
+    values = np.array(codes, np.uint32)
+    return pack(np.concatenate([(values >> shift).astype(np.uint8) for shift in (0, 8, 16)]).tobytes())
+
+
+def _unpack_codes(packed: bytes) -> list[int]:
+    planes = np.frombuffer(_unpack(packed), np.uint8).reshape(3, -1).astype(np.uint32)
+    return (planes[0] | planes[1] << 8 | planes[2] << 16).tolist()
+
+
+def pack(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The ids of a text that ``encode_texts`` packed."""
+    return np.frombuffer(_unpack(packed), "<u4")
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY_ROWS) -> DataFrame:
-    """``doc_id, ids, copies``: the ids of each text as zstd-packed little-endian 32-bit integers.
+    """``doc_id, ids, copies``: the ids of each text, packed as ``unpack`` reads them.
 
     For tokenizers whose words do not depend on the white space around them. No begin or end token is
     added; special strings inside a text become their own ids. A NULL text is empty. Rows with equal id
     and text are one row with their number in ``copies``.
     """
     spark = docs.sparkSession
+    spec = read_spec(tokenizer_file)
     text = F.coalesce("text", F.lit("")).alias("text")
-    table = build_table(docs.select(text), split_words, read_spec(tokenizer_file))
-    frequent, rare = frequent_part(table, dictionary)
-    held = spark.sparkContext.broadcast({r["piece"]: np.array(r["ids"], "<u4").tobytes() for r in frequent.select("piece", "ids").toLocalIterator()})
+    folder = scratch_folder(spark, "words")
+    count_pieces(docs.select(text), split_words, least=2).write.parquet(folder)
+    frequent, _ = frequent_part(spark.read.parquet(folder), min(dictionary, _GAP))
+    table = encode_pieces(frequent, spec).toArrow().sort_by([("n", "descending")])
+    codes = spark.sparkContext.broadcast({word: code for code, word in enumerate(table["piece"].to_pylist())})
+    known_ids = spark.sparkContext.broadcast([np.array(ids.as_py(), "<u4").tobytes() for ids in table["ids"]])
+    shared = spark.sparkContext.broadcast(spec)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = held.value.get
+        known = codes.value
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                part, packed, gaps, rest = batch.slice(start, 1000), [], [], []
-                for value in part.column("text").to_pylist():
-                    words = split_words(value)
-                    found = list(map(known, words))
-                    where = [i for i, x in enumerate(found) if x is None] if None in found else []
-                    if where:
-                        ends = np.cumsum([len(x) if x else 0 for x in found])
-                        gaps.append((ends[where] // 4).tolist())
-                        found = [x for x in found if x]
-                    else:
-                        gaps.append([])
-                    packed.append(pack(b"".join(found)))
-                    rest.append([words[i] for i in where])
-                columns = [part.column("doc"), part.column("mark"), pa.array(packed, pa.binary()), pa.array(gaps, pa.list_(pa.int32())), pa.array(rest, pa.list_(pa.string()))]
-                yield pa.record_batch(columns, ["doc", "mark", "known", "gaps", "words"])
-
-    gapped = docs.select(F.col("doc_id").cast("bigint").alias("doc"), F.xxhash64("text").alias("mark"), text).mapInArrow(look_up, _GAPPED)
-    own = gapped.groupBy("doc", "mark").agg(F.first("known").alias("known"), F.first("gaps").alias("gaps"), F.count("*").alias("copies"))
-    missing = gapped.select("doc", "mark", F.posexplode("words").alias("pos", "piece")).join(rare.select("piece", "ids"), "piece")
-    filled = missing.groupBy("doc", "mark").agg(F.sort_array(F.collect_set(F.struct("pos", "ids"))).alias("fill"))
-    both = own.alias("o").join(filled.alias("f"), F.expr("o.doc <=> f.doc and o.mark = f.mark"), "left")
-    return both.select("o.doc", "copies", "known", "gaps", F.col("fill.ids").alias("fill")).mapInArrow(_fill_gaps, "doc_id bigint, ids binary, copies bigint")
-
-
-def pack(ids: bytes) -> bytes:
-    return len(ids).to_bytes(8, "little") + pa.compress(ids, "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    size = int.from_bytes(packed[:8], "little")
-    return np.frombuffer(pa.decompress(packed[8:], size, "zstd", asbytes=True), "<u4")
-
-
-def _fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 1000):
-            part = batch.slice(start, 1000)
-            done = []
-            for known, gaps, fill in zip(*(part.column(c).to_pylist() for c in ("known", "gaps", "fill"))):
-                if gaps:
-                    at = np.repeat(gaps, [len(x) for x in fill])
-                    known = pack(np.insert(unpack(known), at, np.concatenate([np.array(x, "<u4") for x in fill])).tobytes())
-                done.append(known)
-            yield pa.record_batch([part.column("doc"), pa.array(done, pa.binary()), part.column("copies")], ["doc_id", "ids", "copies"])
+                part, packed, rest = batch.slice(start, 1000), [], []
+                for value in part.column("text"):
+                    words = split_words(value.as_py())
+                    found = [known.get(w, _GAP) for w in words]
+                    packed.append(_pack_codes(found))
+                    rest.append([w for w, code in zip(words, found) if code == _GAP])
+                columns = [*(part.column(c) for c in ("doc", "id", "own")), pa.array(packed, pa.binary()), pa.array(rest, pa.list_(pa.string()))]
+                yield pa.record_batch(columns, ["doc", "id", "own", "codes", "words"])
+
+    def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, last, ids = load_tokenizer(shared.value), None, b""
+        for batch in batches:
+            found = []
+            for word in batch.column("word").to_pylist():  # equal words follow each other
+                if word != last:
+                    last, ids = word, np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+                found.append(ids)
+            yield pa.record_batch([*(batch.column(c) for c in ("id", "own", "pos")), pa.array(found, pa.binary())], ["id", "own", "pos", "ids"])
+
+    def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = known_ids.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part, done = batch.slice(start, 1000), []
+                for packed, fill in zip(part.column("codes"), part.column("fill")):
+                    rest = iter(fill.as_py() or ())
+                    done.append(pack(b"".join([next(rest) if c == _GAP else known[c] for c in _unpack_codes(packed.as_py())])))
+                yield pa.record_batch([part.column("doc"), pa.array(done, pa.binary()), part.column("copies")], ["doc_id", "ids", "copies"])
+
+    doc = F.col("doc_id").cast("bigint")
+    # The id and a hash of id and text name a row; without NULLs, one shuffle serves grouping and join.
+    keyed = docs.select(doc.alias("doc"), F.coalesce(doc, F.lit(0)).alias("id"), F.xxhash64(doc, "text").alias("own"), text)
+    gapped = keyed.mapInArrow(look_up, _GAPPED)
+    whole = gapped.groupBy("id", "own").agg(F.first("doc").alias("doc"), F.first("codes").alias("codes"), F.count("*").alias("copies"))
+    rare = gapped.select("id", "own", F.posexplode("words").alias("pos", "word")).repartition("word").sortWithinPartitions("word")
+    filled = rare.mapInArrow(encode_runs, "id bigint, own bigint, pos int, ids binary").groupBy("id", "own").agg(
+        F.sort_array(F.collect_set(F.struct("pos", "ids"))).alias("fill"))
+    return whole.join(filled, ["id", "own"], "left").select("doc", "copies", "codes", F.col("fill.ids").alias("fill")).mapInArrow(
+        fill_gaps, "doc_id bigint, ids binary, copies bigint")
 
 
 def round_trip(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY_ROWS) -> DataFrame:

@@ -55,8 +55,11 @@ def split_spaced(text: str) -> list[str]:
     return _SPACED.findall(text)
 
 
-def count_pieces(texts: DataFrame, split: Callable[[str], list[str]]) -> DataFrame:
-    """``piece`` and its count ``n`` over a frame with the single string column of texts."""
+def count_pieces(texts: DataFrame, split: Callable[[str], list[str]], least: int = 1) -> DataFrame:
+    """``piece`` and its count ``n`` over a frame with the single string column of texts.
+
+    With ``least`` over 1, a task leaves out what it saw less often, which is enough to find frequent pieces.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -64,21 +67,22 @@ def count_pieces(texts: DataFrame, split: Callable[[str], list[str]]) -> DataFra
             for text in batch.column(0):
                 seen.update(split(text.as_py() or ""))
                 if len(seen) >= _FLUSH_ROWS:
-                    yield _counted(seen)
+                    yield _counted(seen, least)
                     seen.clear()
-        yield _counted(seen)
+        yield _counted(seen, least)
 
     return texts.mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
-def _counted(seen: Counter[str]) -> pa.RecordBatch:
+def _counted(seen: Counter[str], least: int) -> pa.RecordBatch:
+    if least > 1:
+        seen = Counter({piece: n for piece, n in seen.items() if n >= least})
     return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
 
 
-def build_table(texts: DataFrame, split: Callable[[str], list[str]], spec: str) -> DataFrame:
-    """``piece, n, ids``: every distinct piece of the corpus, tokenised once, stored in the shared folder."""
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(spec)
+def encode_pieces(counts: DataFrame, spec: str) -> DataFrame:
+    """``piece, n, ids`` for the rows of ``counts``."""
+    shared = counts.sparkSession.sparkContext.broadcast(spec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(shared.value)
@@ -89,9 +93,14 @@ def build_table(texts: DataFrame, split: Callable[[str], list[str]], spec: str)
                 ids = pa.array([e.ids for e in found], pa.list_(pa.int32()))
                 yield pa.record_batch([part.column("piece"), part.column("n"), ids], ["piece", "n", "ids"])
 
-    path = scratch_folder(spark, "pieces")
-    count_pieces(texts, split).mapInArrow(encode, "piece string, n bigint, ids array<int>").write.parquet(path)
-    return spark.read.parquet(path)
+    return counts.mapInArrow(encode, "piece string, n bigint, ids array<int>")
+
+
+def build_table(texts: DataFrame, split: Callable[[str], list[str]], spec: str) -> DataFrame:
+    """``piece, n, ids``: every distinct piece of the corpus, tokenised once, stored in the shared folder."""
+    path = scratch_folder(texts.sparkSession, "pieces")
+    encode_pieces(count_pieces(texts, split), spec).write.parquet(path)
+    return texts.sparkSession.read.parquet(path)
 
 
 def frequent_part(table: DataFrame, limit: int = DICTIONARY_ROWS) -> tuple[DataFrame, DataFrame]:
