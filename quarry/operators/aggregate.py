@@ -8,6 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def mean_two_places(total: Column, n: Column) -> Column:
+    """``total / n`` for an exact total with two decimals, rounded once to two places, halves away from zero."""
+    cents = (total * 100).cast("bigint")
+    twice = F.abs(cents) * 2 + n
+    whole = F.try_divide(twice - twice % F.nullif(n * 2, F.lit(0)), n * 2).cast("decimal(20,0)")
+    return (F.when(cents < 0, -whole).otherwise(whole) / 100).cast("decimal(20,2)")
+
+
 def count_summary(df: DataFrame, distinct_cols: Sequence[str]) -> DataFrame:
     """Row count and exact distinct counts in one pass."""
     return df.agg(

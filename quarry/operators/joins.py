@@ -1,4 +1,4 @@
-"""Join building blocks: size-checked broadcast, chained enrichment, null-aware anti join."""
+"""Join building blocks: chained enrichment, null-aware anti join."""
 
 from __future__ import annotations
 
@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only when its row count is at or below this bound.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; a larger side stays a shuffle join.
-
-    Meant for sides read from tables (a Parquet count is answered mostly from file metadata and
-    reads at most ``max_rows + 1`` rows). For sides computed on the fly, leave the choice to the
-    planner and adaptive execution instead: counting would run the side's whole plan twice.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
 
 def left_enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
     """Chain of left joins: unmatched base rows stay, repeated lookup keys multiply rows."""

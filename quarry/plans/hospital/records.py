@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.quality import violation_rows
 from quarry.operators.relational import extract_entity, in_month
 
@@ -210,8 +209,8 @@ def monthly_revenue(tables: Mapping[str, DataFrame], year: int, month: int, lite
     appts = tables["appointments"].select("appointment_id", "doctor_id")
     doctors = tables["doctors"].select("doctor_id", "department_id")
     depts = tables["departments"].select(F.col("department_id").alias("_dept_id"), F.col("name").alias("department"))
-    joined = bills.join(appts, "appointment_id").join(broadcast_if_small(doctors), "doctor_id")
+    joined = bills.join(appts, "appointment_id").join(doctors, "doctor_id")
     key = F.col("doctor_id") if literal_join else F.col("department_id")
-    return joined.join(broadcast_if_small(depts), key == F.col("_dept_id")).groupBy("department").agg(
+    return joined.join(depts, key == F.col("_dept_id")).groupBy("department").agg(
         F.sum("amount").alias("total_revenue")
     )

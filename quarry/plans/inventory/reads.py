@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from quarry.operators.joins import broadcast_if_small, not_in_join
+from quarry.operators.aggregate import mean_two_places
+from quarry.operators.joins import not_in_join
 from quarry.operators.ranking import rank_table
 from quarry.operators.relational import union_tagged
 from quarry.sources.tables import read_table
@@ -38,7 +39,7 @@ def movement_values(entries: DataFrame, products: DataFrame, months: int = 3) ->
         (F.col("entry_date") >= F.add_months(F.lit(anchor), -months)) & F.col("change_type").isin("Sale", "Restock")
     )
     per_product = recent.groupBy("product_id", "change_type").agg(F.sum(F.abs("change_quantity")).alias("_units"))
-    priced = per_product.join(broadcast_if_small(products.select("product_id", "price")), "product_id", "inner")
+    priced = per_product.join(products.select("product_id", "price"), "product_id", "inner")
     value = F.col("_units").cast(DecimalType(38, 0)) * F.col("price")
     return priced.agg(
         F.round(F.sum(F.when(F.col("change_type") == "Sale", value)), 2).cast("decimal(38,2)").alias("sales_value"),
@@ -76,7 +77,7 @@ def inventory_kpis(products: DataFrame, suppliers: DataFrame, reorders: DataFram
 def stock_by_supplier(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     sup = suppliers.select("supplier_id", "supplier_name")
     return (
-        products.join(broadcast_if_small(sup), "supplier_id", "inner")
+        products.join(sup, "supplier_id", "inner")
         .select("product_id", "product_name", "supplier_name", "stock_quantity", "reorder_level")
         .orderBy(F.asc_nulls_last("product_name"))
     )
@@ -113,7 +114,7 @@ def product_history(products: DataFrame, shipments: DataFrame, entries: DataFram
         },
         "record_type",
     )
-    joined = moves.join(broadcast_if_small(products.select("product_id", "supplier_id")), "product_id", "inner")
+    joined = moves.join(products.select("product_id", "supplier_id"), "product_id", "inner")
     return joined.select("product_id", "record_type", "record_date", "quantity", "change_type", "supplier_id").orderBy(
         F.asc_nulls_last("product_id"), F.desc_nulls_last("record_date")
     )
@@ -125,7 +126,7 @@ def reorder_list(reorders: DataFrame, products: DataFrame, statuses: Sequence[st
     if statuses:
         kept = kept.where(F.upper(F.trim("status")).isin([s.strip().upper() for s in statuses]))
     names = products.select("product_id", "product_name")
-    return kept.join(broadcast_if_small(names), "product_id", "inner").select("reorder_id", "product_name")
+    return kept.join(names, "product_id", "inner").select("reorder_id", "product_name")
 
 
 # ---- price statistics ----------------------------------------------------------------------
@@ -134,11 +135,11 @@ def price_percent_ranks(products: DataFrame) -> DataFrame:
     """Distinct prices with (rows strictly cheaper) / (n - 1), 2 places; 0 when n = 1."""
     ranks = rank_table(products, "price")
     pct = F.when(F.col("group_rows") <= 1, F.lit(0)).otherwise(
-        F.col("rows_before").cast("decimal(38,0)") / (F.col("group_rows") - 1).cast("decimal(38,0)")
+        mean_two_places(F.col("rows_before").cast("decimal(20,2)"), F.col("group_rows") - 1)
     )
     return ranks.select(
         F.col("price").cast("decimal(10,2)").alias("price"),
-        F.round(pct.cast("decimal(38,10)"), 2).cast("decimal(3,2)").alias("pct_rank"),
+        pct.cast("decimal(3,2)").alias("pct_rank"),
     )
 
 
@@ -213,13 +214,13 @@ def category_price_summary(products: DataFrame) -> DataFrame:
     price = F.col("price")
     grouped = products.groupBy(F.lower("category").alias("_key")).agg(
         F.min("category").alias("category"),
-        F.avg(price).alias("_mean"),
+        mean_two_places(F.sum(price), F.count(price)).cast("decimal(12,2)").alias("mean"),
         F.min(price).alias("_min"),
         F.max(price).alias("_max"),
         F.stddev_pop(price.cast("double")).alias("_sd"),
     )
     return grouped.select(
-        "category", _two_places(F.col("_mean")).alias("mean"), _two_places(F.col("_min")).alias("minimum"),
+        "category", "mean", _two_places(F.col("_min")).alias("minimum"),
         _two_places(F.col("_max")).alias("maximum"), _two_places(F.col("_sd")).alias("stddev"),
     )
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.aggregate import mean_two_places
+
 # Sub-category whose rows the analysis leaves out.
 EXCLUDED_SUB_CATEGORY = "Home Security Systems & Cameras"
 # Markup applied to the price when a discount's list price cannot be read from its text.
@@ -101,7 +103,7 @@ def brand_summary(clean: DataFrame) -> DataFrame:
     grouped = clean.groupBy(F.lower("brandname").alias("_key")).agg(
         F.min("brandname").alias("brandname"),
         F.count(F.lit(1)).cast("bigint").alias("listings"),
-        F.avg(price).alias("_mean"), F.min(price).alias("_min"), F.max(price).alias("_max"),
+        mean_two_places(F.sum(price), F.count(price)).alias("mean_price"), F.min(price).alias("_min"), F.max(price).alias("_max"),
         F.stddev_pop(price.cast("double")).alias("_sd"),
         F.count_distinct("sub_category").cast("bigint").alias("sub_categories"),
     )
@@ -109,6 +111,6 @@ def brand_summary(clean: DataFrame) -> DataFrame:
     def two(c):
         return F.round(c.cast("decimal(38,10)"), 2).cast("decimal(20,2)")
 
-    return grouped.select("brandname", "listings", two(F.col("_mean")).alias("mean_price"),
+    return grouped.select("brandname", "listings", "mean_price",
                           two(F.col("_min")).alias("min_price"), two(F.col("_max")).alias("max_price"),
                           two(F.col("_sd")).alias("stddev_price"), "sub_categories")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ranking import number_rows
 
 DIM_CUSTOMER_COLUMNS = [
@@ -61,7 +60,7 @@ def current_product_rows(products: DataFrame, categories: DataFrame) -> DataFram
     """Current product versions (open validity) with their category details, before numbering."""
     cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     current = products.where(F.col("prd_end_dt").isNull())
-    joined = current.join(broadcast_if_small(cats), F.col("cat_id") == F.col("_cat_id"), "left")
+    joined = current.join(cats, F.col("cat_id") == F.col("_cat_id"), "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -92,8 +91,8 @@ def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: D
     """
     prod = dim_products_df.select(F.col("product_number").alias("_pn"), "product_key")
     cust = dim_customers_df.select(F.col("customer_id").alias("_cid"), "customer_key")
-    joined = sales.join(broadcast_if_small(prod), F.col("sls_prd_key") == F.col("_pn"), "left").join(
-        broadcast_if_small(cust), F.col("sls_cust_id") == F.col("_cid"), "left"
+    joined = sales.join(prod, F.col("sls_prd_key") == F.col("_pn"), "left").join(
+        cust, F.col("sls_cust_id") == F.col("_cid"), "left"
     )
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),

@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -282,7 +283,7 @@ def load_bronze(spark: SparkSession, data_dir: str, out: str | None = None) -> D
 def load_silver(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, out: str | None = None) -> DataFrame:
     """Bronze is read from the delivered tables with their declared schemas, then silver is rebuilt."""
     bronze = {
-        name: L.read_source(spark, path, L.BRONZE_SCHEMAS[name], "parquet") for name, path in _source_paths(data_dir).items()
+        name: partial(L.read_source, spark, path, L.BRONZE_SCHEMAS[name], "parquet") for name, path in _source_paths(data_dir).items()
     }
     return L.load_silver(spark, bronze, out or scratch_folder(spark, "silver"), as_of)
 

@@ -19,7 +19,7 @@ import datetime as dt
 import logging
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +68,22 @@ def load_bronze(spark: SparkSession, sources: Mapping[str, str], bronze_root: st
 
 
 def load_silver(
-    spark: SparkSession, bronze: Mapping[str, DataFrame], silver_root: str, as_of: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession, bronze: Mapping[str, DataFrame | Callable[[], DataFrame]], silver_root: str, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild all six silver tables from bronze, stamping ``dwh_create_date``; returns the run log."""
+    """Rebuild all six silver tables from bronze, stamping ``dwh_create_date``; returns the run log.
+
+    A source given as a function is opened at its own step, so a missing one is logged before it stops the run.
+    """
     steps = []
     for name, build in SILVER_BUILDERS.items():
-        frame = build(bronze[name], as_of)
-        if "dwh_create_date" not in frame.columns:
-            frame = frame.withColumn("dwh_create_date", F.lit(as_of).cast("timestamp_ntz"))
-        steps.append((name, frame, f"{silver_root}/{name}"))
+        def stamped(name=name, build=build) -> DataFrame:
+            source = bronze[name]
+            frame = build(source() if callable(source) else source, as_of)
+            if "dwh_create_date" in frame.columns:
+                return frame
+            return frame.withColumn("dwh_create_date", F.lit(str(as_of)).cast("timestamp_ntz"))
+
+        steps.append((name, stamped, f"{silver_root}/{name}"))
     return run_logged_loads(spark, steps, "rows_written")
 
 

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 
 
 def sales_by_category_country(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def sales_by_product(fact: DataFrame, dim_products_df: DataFrame) -> DataFrame:
         F.count_distinct("order_number").cast("bigint").alias("orders"),
     )
     prod = dim_products_df.select(F.col("product_key").alias("_pk"), "product_number", "product_name", "category")
-    joined = per_key.join(broadcast_if_small(prod), F.col("product_key") == F.col("_pk"), "left")
+    joined = per_key.join(prod, F.col("product_key") == F.col("_pk"), "left")
     return joined.select(
         "product_key", "product_number", "product_name", "category", "total_sales", "total_quantity", "orders"
     )
@@ -86,7 +85,7 @@ def monthly_category_sales(fact: DataFrame, dim_products_df: DataFrame, year: in
     after = dt.date(year + (month == 12), month % 12 + 1, 1)
     in_month = fact.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(after)))
     prod = dim_products_df.select(F.col("product_key").alias("_pk"), "category")
-    joined = in_month.join(broadcast_if_small(prod), F.col("product_key") == F.col("_pk"), "left")
+    joined = in_month.join(prod, F.col("product_key") == F.col("_pk"), "left")
     return joined.groupBy("category").agg(
         F.sum("sales_amount").cast("bigint").alias("total_sales"),
         F.count(F.lit(1)).cast("bigint").alias("order_lines"),

@@ -158,7 +158,7 @@ def silver_locations(raw: DataFrame) -> DataFrame:
 
 def silver_categories(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The category lookup, unchanged, stamped with the load time."""
-    return raw.select("id", "cat", "subcat", "maintenance", F.lit(as_of).cast("timestamp_ntz").alias("dwh_create_date"))
+    return raw.select("id", "cat", "subcat", "maintenance", F.lit(str(as_of)).cast("timestamp_ntz").alias("dwh_create_date"))
 
 
 SILVER_BUILDERS = {

@@ -62,6 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool | None:
+    """Whether ``path`` is a folder, on any storage Spark can reach; None if nothing is there."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    storage = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return storage.getFileStatus(where).isDirectory() if storage.exists(where) else None
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the shared checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans.inventory.writes import INVENTORY_SCHEMAS
 from quarry.plans.warehouse.layers import BRONZE_SCHEMAS
 from quarry.plans.warehouse.silver import silver_sales
+from quarry.session import is_folder, scratch_folder
+from quarry.sources.tables import table_path
 from quarry.streaming.sinks import read_current, versioned_writer
 
 DAILY_KEYS, DAILY_VALUES = ["order_date"], ["total_sales", "lines"]
@@ -106,15 +108,19 @@ def run_stock_movement(spark: SparkSession, source: str, root: str, name_glob: s
     return stock_movement_table(spark, f"{root}/sink")
 
 
+def _table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name filter that stream a table stored as a folder of part files or as one file."""
+    path = table_path(data_dir, name)
+    return (path, None) if is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The sales table of ``data_dir`` read as a stream into daily totals (state under ``root``)."""
-    from quarry.session import scratch_folder
-
-    return run_daily_sales(spark, data_dir, root or scratch_folder(spark, "daily-sales"), "crm_sales_details.parquet")
+    source, names = _table_source(spark, data_dir, "crm_sales_details")
+    return run_daily_sales(spark, source, root or scratch_folder(spark, "daily-sales"), names)
 
 
 def stream_stock_movement(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ledger of ``data_dir`` read as a stream into per product and type movement (state under ``root``)."""
-    from quarry.session import scratch_folder
-
-    return run_stock_movement(spark, data_dir, root or scratch_folder(spark, "stock-movement"), "stock_entries.parquet")
+    source, names = _table_source(spark, data_dir, "stock_entries")
+    return run_stock_movement(spark, source, root or scratch_folder(spark, "stock-movement"), names)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import is_folder
+
 
 def versioned_writer(sink: str):
     """foreachBatch function that writes each batch's updated rows to their own folder."""
@@ -32,12 +33,9 @@ def read_current(
 
     A sink that no batch has written yet reads as an empty table of ``schema``.
     """
-    try:
-        versions = spark.read.parquet(sink)
-    except AnalysisException:
-        if schema is None:
-            raise
+    if schema is not None and is_folder(spark, sink) is None:
         return spark.createDataFrame([], schema)
+    versions = spark.read.parquet(sink)
     latest = versions.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )

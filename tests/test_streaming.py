@@ -54,3 +54,12 @@ def test_stock_movement_counts_redelivered_entries_once(spark, sf0001):
     batch = entries.groupBy("product_id", "change_type").agg(
         F.sum("change_quantity").cast("bigint"), F.count("*").cast("bigint"), F.max("entry_date")).collect()
     assert_same_rows(got, batch)
+
+
+def test_tables_stored_as_folders_of_part_files(spark, sf0001, tmp_path):
+    for name in ("crm_sales_details", "stock_entries"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (S.stream_daily_sales, S.stream_stock_movement):
+        whole = job(spark, sf0001).collect()
+        assert whole
+        assert_same_rows(job(spark, str(tmp_path)).collect(), whole)
