@@ -9,6 +9,7 @@ from quarry.operators import quality as Q
 from quarry.operators import stats as T
 from quarry.operators.aggregate import conditional_share, equal_width_histogram, value_counts
 from quarry.operators.ranking import interpolated_quantiles
+from quarry.session import scratch_folder
 
 NUMERIC = [
     "Age", "Year", "Genetic_Risk", "Air_Pollution", "Alcohol_Use", "Smoking", "Obesity_Level",
@@ -124,8 +125,13 @@ def category_codes(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
 
 
 def encode(df: DataFrame, cols=CATEGORICAL) -> DataFrame:
-    """Replace each categorical column by its integer code (NULL stays NULL)."""
-    codes = category_codes(df, cols)
+    """Replace each categorical column by its integer code (NULL stays NULL).
+
+    The codes are stored first: with their size known, a small table is broadcast and ``df`` isn't shuffled.
+    """
+    folder = scratch_folder(df.sparkSession, "category-codes")
+    category_codes(df, cols).write.parquet(folder)
+    codes = df.sparkSession.read.parquet(folder)
     out = df
     for c in cols:
         lookup = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))

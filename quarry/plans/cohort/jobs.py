@@ -106,18 +106,9 @@ def split_cohort(spark: SparkSession, data_dir: str, seed: int = M.SPLIT_SEED) -
     return M.split_rows(_cohort(spark, data_dir), seed).select("Patient_ID", "split")
 
 
-# Forests trained in this session, by input folder, so the importance report reuses the model.
-_TRAINED: dict[tuple[str, str], tuple[DataFrame, object]] = {}
-
-
 def _forest(spark: SparkSession, data_dir: str, out: str | None):
-    key = (spark.sparkContext.applicationId, data_dir)
-    if out is not None or key not in _TRAINED:
-        root = out or scratch_folder(spark, "severity-forest")
-        result, model = M.severity_forest(_cohort(spark, data_dir), f"{root}/model", f"{root}/test_predictions")
-        # The two-row score table is kept as rows so later calls do not rescore the data.
-        _TRAINED[key] = (spark.createDataFrame(result.collect(), result.schema), model)
-    return _TRAINED[key]
+    root = out or scratch_folder(spark, "severity-forest")
+    return M.severity_forest(_cohort(spark, data_dir), f"{root}/model", f"{root}/test_predictions")
 
 
 def severity_forest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -126,6 +117,7 @@ def severity_forest(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def severity_feature_importance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Trains and saves the forest as ``severity_forest`` does, and reports what its features contribute."""
     return M.feature_importance(spark, _forest(spark, data_dir, out)[1])
 
 
