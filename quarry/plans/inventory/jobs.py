@@ -28,6 +28,8 @@ price_stock_moments = R.price_stock_moments_job
 category_covariance = R.category_covariance_job
 category_price_summary = R.category_price_summary_job
 suppliers_per_category = R.suppliers_per_category_job
+lookup_lists = R.lookup_lists_job
+stock_balance_check = R.stock_balance_check_job
 inventory_constraints = W.inventory_constraints_job
 
 

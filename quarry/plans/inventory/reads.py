@@ -309,3 +309,39 @@ def inventory_directory(tables: dict[str, DataFrame], kind: str) -> DataFrame:
     if kind == "contacts":
         return supplier_contacts(suppliers)
     raise ValueError(f"unknown directory {kind!r}")
+
+
+def lookup_lists(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``list_name, id, label``: the application's choices of category, supplier and product, each list by label.
+
+    Categories are distinct as stored, NULL included, and have no id; suppliers and products keep equal names.
+    """
+    categories = products.select("category").distinct().select(F.lit("category").alias("list_name"), F.lit(None).cast("bigint").alias("id"), F.col("category").alias("label"))
+    names = [
+        table.select(F.lit(kind).alias("list_name"), F.col(f"{kind}_id").alias("id"), F.col(f"{kind}_name").alias("label"))
+        for kind, table in (("supplier", suppliers), ("product", products))
+    ]
+    return categories.unionByName(names[0]).unionByName(names[1]).orderBy("list_name", "label", "id")
+
+
+def lookup_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup_lists(_t(spark, data_dir, "products"), _t(spark, data_dir, "suppliers"))
+
+
+def stock_balance_check(products: DataFrame, opening: DataFrame, entries: DataFrame) -> DataFrame:
+    """Products whose stock differs from their opening stock plus all ledger changes since the opening date.
+
+    A product without opening stock starts from 0 and all its entries count. The ledger is summed per product
+    and day before it meets the opening dates, so that a product with very many entries is few rows by then.
+    """
+    daily = entries.groupBy("product_id", "entry_date").agg(F.sum("change_quantity").alias("change"))
+    counted = daily.join(opening.select("product_id", "opening_date"), "product_id", "left").where("opening_date is null or entry_date >= opening_date")
+    changes = counted.groupBy("product_id").agg(F.sum("change").alias("change"))
+    start, change = F.coalesce("opening_quantity", F.lit(0)), F.coalesce("change", F.lit(0))
+    expected = products.join(opening, "product_id", "left").join(changes, "product_id", "left").withColumn("expected_quantity", start + change)
+    return expected.where("stock_quantity <> expected_quantity").select(
+        "product_id", "product_name", "stock_quantity", "expected_quantity", (F.col("stock_quantity") - F.col("expected_quantity")).alias("difference"))
+
+
+def stock_balance_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock_balance_check(*(_t(spark, data_dir, name) for name in ("products", "opening_stock", "stock_entries")))

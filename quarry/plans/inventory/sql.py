@@ -94,3 +94,19 @@ FROM products GROUP BY lower(category)
 """
 
 SUPPLIERS_PER_CATEGORY = "SELECT category, count(DISTINCT supplier_id) AS suppliers FROM products GROUP BY 1"
+
+LOOKUP_LISTS = """
+SELECT DISTINCT 'category' AS list_name, NULL::BIGINT AS id, category AS label FROM products
+UNION ALL SELECT 'supplier', supplier_id, supplier_name FROM suppliers
+UNION ALL SELECT 'product', product_id, product_name FROM products
+"""
+
+STOCK_BALANCE_CHECK = """
+WITH expected AS (
+    SELECT p.product_id, p.product_name, p.stock_quantity,
+           CAST(coalesce(o.opening_quantity, 0) + coalesce((
+               SELECT sum(e.change_quantity) FROM stock_entries e
+               WHERE e.product_id = p.product_id AND (o.opening_date IS NULL OR e.entry_date >= o.opening_date)), 0) AS BIGINT) AS expected_quantity
+    FROM products p LEFT JOIN opening_stock o ON o.product_id = p.product_id)
+SELECT *, stock_quantity - expected_quantity AS difference FROM expected WHERE stock_quantity <> expected_quantity
+"""

@@ -29,6 +29,8 @@ PAIRS = [
     ("category_covariance", SQL.CATEGORY_COVARIANCE),
     ("category_price_summary", SQL.CATEGORY_PRICE_SUMMARY),
     ("suppliers_per_category", SQL.SUPPLIERS_PER_CATEGORY),
+    ("lookup_lists", SQL.LOOKUP_LISTS),
+    ("stock_balance_check", SQL.STOCK_BALANCE_CHECK),
 ]
 
 
