@@ -28,13 +28,8 @@ def _join_words(*words: Column) -> Column:
     return F.concat_ws(" ", *words)
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
-    """``doc_id, item_id, containment``: the share of an item's distinct shingles that a document holds, for
-    each pair at or over ``threshold``.
-
-    Words are runs of letters and digits in lower case. An item of fewer than ``size`` words is found only
-    in documents of the same words; NULL and empty texts match nothing. Repeated rows count once.
-    """
+def _leaks(docs: DataFrame, items: DataFrame, threshold: float, size: int) -> DataFrame:
+    """``doc_id, mark, item_id, containment`` for each text, told apart by its hash ``mark``, and item that it holds."""
     spark = docs.sparkSession
     listed = items.select("item_id", F.xxhash64("text").alias("item_mark"), _words(F.col("text")).alias("words"))
     full = listed.select("item_id", "item_mark", _shingles(F.col("words"), size, _join_words).alias("shingles")).where("size(shingles) > 0").distinct()
@@ -57,10 +52,20 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
     held = suspects.select("doc_id", "mark", F.explode(_shingles(F.col("words"), size, _join_words)).alias("shingle"))
     matched = held.join(shingles, "shingle").groupBy("doc_id", "mark", "item_id", "item_mark", "n").agg(F.count_distinct("shingle").alias("found"))
     share = F.col("found") / F.col("n")
-    return matched.where(share >= threshold).groupBy("doc_id", "item_id").agg(F.max(share).alias("containment"))
+    return matched.where(share >= threshold).select("doc_id", "mark", "item_id", share.alias("containment"))
+
+
+def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
+    """``doc_id, item_id, containment``: the share of an item's distinct shingles that a document holds, for
+    each pair at or over ``threshold``.
+
+    Words are runs of letters and digits in lower case. An item of fewer than ``size`` words is found only
+    in documents of the same words; NULL and empty texts match nothing. Repeated rows count once.
+    """
+    return _leaks(docs, items, threshold, size).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    leaks = find_contamination(docs, items, threshold, size).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, F.expr("doc_id <=> _id"), "left_anti")
+    """``docs`` without the documents that hold a benchmark item; others of the same or no id stay."""
+    leaks = _leaks(docs, items, threshold, size).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
+    return docs.join(leaks, F.expr("doc_id <=> _id and xxhash64(text) = _mark"), "left_anti")
