@@ -1,8 +1,8 @@
 """URL filtering by templates that are learned per host.
 
-Paths are a tree of segments. A segment that is numeric or rare below its parent becomes a wildcard, so
-that the tree stays small whatever the number of pages. Sibling branches whose labelled shares do not
-differ significantly are merged, and a template is rejected if its share of unwanted pages, smoothed by
+Paths are a tree of segments. A segment that is numeric becomes a wildcard, and so does one that is rare
+below its parent, unless it has enough labelled pages to be judged by them alone. Other sibling branches
+whose labelled shares do not differ significantly are merged, and a template is rejected if its share of unwanted pages, smoothed by
 that of the template above it, is too high. Labels come from a rule list that covers part of the pages.
 """
 
@@ -43,11 +43,11 @@ def _split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, lower), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def _learn(shapes: DataFrame, min_share: float, smoothing: float, z: float) -> DataFrame:
+def _learn(shapes: DataFrame, min_share: float, enough: float, smoothing: float, z: float) -> DataFrame:
     """``host, segments, share``: the smoothed unwanted share of every shape's template.
 
     ``shapes`` has one row per host and generalised path with its pages ``n``, labelled pages ``seen`` and
-    unwanted ones ``bad``. The tree is walked level by level; each level aggregates shapes, not pages.
+    unwanted ones ``bad``. A segment with ``enough`` labelled pages is a branch of its own. The tree is walked level by level; each level aggregates shapes, not pages.
     """
     total = shapes.agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen")).first()
     prior = ((total["bad"] or 0) + smoothing * 0.5) / ((total["seen"] or 0) + smoothing)
@@ -58,17 +58,18 @@ def _learn(shapes: DataFrame, min_share: float, smoothing: float, z: float) -> D
     for depth in range(MAX_DEPTH):
         part = F.get("segments", F.lit(depth))
         parts = tree.where(part.isNotNull()).groupBy("node", "node_n", "share", part.alias("part")).agg(*counts)
-        kept = F.when(F.col("n") >= min_share * F.col("node_n"), F.col("part")).otherwise(ANY)
-        # At most 1 / min_share branches and the wildcard are left below a node, whatever its pages.
-        branches = parts.groupBy("node", "share", kept.alias("branch")).agg(*counts).withColumn("own", own_share)
-        order = Window.partitionBy("node").orderBy("own", "branch")
+        kept = F.when((F.col("n") >= min_share * F.col("node_n")) | (F.col("seen") >= enough), F.col("part")).otherwise(ANY)
+        # Only branches with few labels are merged: at most 1 / min_share and the wildcard below a node.
+        alone = F.when(F.col("seen") >= enough, F.col("branch"))
+        branches = parts.groupBy("node", "share", kept.alias("branch")).agg(*counts).withColumn("own", own_share).withColumn("alone", alone)
+        order = Window.partitionBy("node", "alone").orderBy("own", "branch")
         weight = F.col("seen") + smoothing
         spread = F.sqrt(F.greatest(F.col("own") * (1 - F.col("own")), F.lit(0.01)) * (1 / weight + 1 / F.lag(weight).over(order)))
         apart = F.coalesce((F.col("own") - F.lag("own").over(order)) > z * spread, F.lit(True)).cast("int")
         grouped = branches.withColumn("apart", apart).withColumn("group", F.sum("apart").over(order))
-        whole = Window.partitionBy("node", "group")
+        whole = Window.partitionBy("node", "alone", "group")
         merged = grouped.select(
-            "node", "branch", F.concat_ws("/", "node", F.col("group").cast("string")).alias("below"),
+            "node", "branch", F.concat_ws("/", "node", "alone", F.col("group").cast("string")).alias("below"),
             *(F.sum(c).over(whole).alias(c) for c in ("n", "seen", "bad")), "share",
         ).select("node", "branch", "below", F.col("n").alias("below_n"), own_share.alias("below_share"))
         names = parts.select("node", "part", kept.alias("branch")).join(merged, ["node", "branch"]).drop("branch")
@@ -104,7 +105,9 @@ def judge_urls(
     judged = parsed.select("*", pick(lambda r: r.pattern).alias("rule"), pick(lambda r: r.allow).alias("allow"), general.alias("segments"))
     shapes = judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count("allow").alias("seen"), F.count(F.when(~F.col("allow"), 1)).alias("bad"))
-    templates = _learn(shapes, min_share, smoothing, z)
+    # So many labels of one kind outweigh any template above.
+    enough = smoothing * max(max_share / max(1 - max_share, 1e-9), (1 - max_share) / max(max_share, 1e-9))
+    templates = _learn(shapes, min_share, enough, smoothing, z)
     allowed = F.coalesce("allow", F.col("share") <= max_share)
     return judged.join(templates, ["host", "segments"], "left").select(
         "page_id", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "share")
