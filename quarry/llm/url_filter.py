@@ -9,13 +9,13 @@ that of the template above it, is too high. Labels come from a rule list that co
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
-MAX_DEPTH = 4  # deeper segments share their ancestor's template
 ANY = "*"
 
 
@@ -47,21 +47,29 @@ def _learn(shapes: DataFrame, min_share: float, enough: float, smoothing: float,
     """``host, segments, share``: the smoothed unwanted share of every shape's template.
 
     ``shapes`` has one row per host and generalised path with its pages ``n``, labelled pages ``seen`` and
-    unwanted ones ``bad``. A segment with ``enough`` labelled pages is a branch of its own. The tree is walked level by level; each level aggregates shapes, not pages.
+    unwanted ones ``bad``. A segment with ``enough`` labelled pages is a branch of its own. The tree is walked
+    level by level, below templates whose labels disagree, until no labelled page has further segments; each
+    level aggregates shapes, not pages.
     """
     total = shapes.agg(F.sum("bad").alias("bad"), F.sum("seen").alias("seen")).first()
     prior = ((total["bad"] or 0) + smoothing * 0.5) / ((total["seen"] or 0) + smoothing)
-    own_share = (F.col("bad") + smoothing * F.col("share")) / (F.col("seen") + smoothing)
+    smoothed = (F.col("bad") + smoothing * F.col("share")) / (F.col("seen") + smoothing)
+    # A branch with all labels of the template above it says nothing new, or long paths would count them many times.
+    own_share = F.when(F.col("seen") == F.col("node_seen"), F.col("share")).otherwise(smoothed)
+    mixed = (F.col("bad") > 0) & (F.col("bad") < F.col("seen"))
     counts = [F.sum(c).alias(c) for c in ("n", "seen", "bad")]
-    hosts = shapes.groupBy("host").agg(*counts).withColumn("share", F.lit(prior)).select("host", F.col("host").alias("node"), F.col("n").alias("node_n"), own_share.alias("share"))
-    tree = cut_lineage(shapes.join(hosts, "host"))
-    for depth in range(MAX_DEPTH):
-        part = F.get("segments", F.lit(depth))
-        parts = tree.where(part.isNotNull()).groupBy("node", "node_n", "share", part.alias("part")).agg(*counts)
+    hosts = shapes.groupBy("host").agg(*counts).withColumn("share", F.lit(prior)).select(
+        "host", F.col("host").alias("node"), F.col("n").alias("node_n"), F.col("seen").alias("node_seen"), mixed.alias("mixed"), smoothed.alias("share"))
+    tree, ended, depth = cut_lineage(shapes.join(hosts, "host")), [], 0
+    while not tree.where(F.col("mixed") & (F.size("segments") > depth) & (F.col("seen") > 0)).isEmpty():
+        going = F.col("mixed") & (F.size("segments") > depth)
+        ended.append(tree.where(~going))
+        tree = tree.where(going).withColumn("part", F.get("segments", F.lit(depth)))
+        parts = tree.groupBy("node", "node_n", "node_seen", "share", "part").agg(*counts)
         kept = F.when((F.col("n") >= min_share * F.col("node_n")) | (F.col("seen") >= enough), F.col("part")).otherwise(ANY)
         # Only branches with few labels are merged: at most 1 / min_share and the wildcard below a node.
         alone = F.when(F.col("seen") >= enough, F.col("branch"))
-        branches = parts.groupBy("node", "share", kept.alias("branch")).agg(*counts).withColumn("own", own_share).withColumn("alone", alone)
+        branches = parts.groupBy("node", "node_seen", "share", kept.alias("branch")).agg(*counts).withColumn("own", own_share).withColumn("alone", alone)
         order = Window.partitionBy("node", "alone").orderBy("own", "branch")
         weight = F.col("seen") + smoothing
         spread = F.sqrt(F.greatest(F.col("own") * (1 - F.col("own")), F.lit(0.01)) * (1 / weight + 1 / F.lag(weight).over(order)))
@@ -70,14 +78,14 @@ def _learn(shapes: DataFrame, min_share: float, enough: float, smoothing: float,
         whole = Window.partitionBy("node", "alone", "group")
         merged = grouped.select(
             "node", "branch", F.concat_ws("/", "node", "alone", F.col("group").cast("string")).alias("below"),
-            *(F.sum(c).over(whole).alias(c) for c in ("n", "seen", "bad")), "share",
-        ).select("node", "branch", "below", F.col("n").alias("below_n"), own_share.alias("below_share"))
+            *(F.sum(c).over(whole).alias(c) for c in ("n", "seen", "bad")), "node_seen", "share",
+        ).select("node", "branch", "below", F.col("n").alias("below_n"), F.col("seen").alias("below_seen"), mixed.alias("below_mixed"), own_share.alias("below_share"))
         names = parts.select("node", "part", kept.alias("branch")).join(merged, ["node", "branch"]).drop("branch")
-        down = tree.withColumn("part", part).join(names, ["node", "part"], "left")
-        tree = cut_lineage(down.select(
-            "host", "segments", "n", "seen", "bad", F.coalesce("below", "node").alias("node"),
-            F.coalesce("below_n", "node_n").alias("node_n"), F.coalesce("below_share", "share").alias("share")))
-    return tree.select("host", "segments", "share")
+        tree = cut_lineage(tree.join(names, ["node", "part"]).select(
+            "host", "segments", "n", "seen", "bad", F.col("below").alias("node"), F.col("below_n").alias("node_n"),
+            F.col("below_seen").alias("node_seen"), F.col("below_mixed").alias("mixed"), F.col("below_share").alias("share")))
+        depth += 1
+    return reduce(DataFrame.union, [x.select("host", "segments", "share") for x in [*ended, tree]])
 
 
 def judge_urls(
@@ -101,7 +109,7 @@ def judge_urls(
     pick = lambda value: F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(value(r))) for r in ranked), F.lit(None))
     # A segment with a digit varies from page to page; so do long ones.
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    general = F.transform(F.slice(parts, 1, MAX_DEPTH), lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), ANY).otherwise(s))
+    general = F.transform(parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), ANY).otherwise(s))
     judged = parsed.select("*", pick(lambda r: r.pattern).alias("rule"), pick(lambda r: r.allow).alias("allow"), general.alias("segments"))
     shapes = judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count("allow").alias("seen"), F.count(F.when(~F.col("allow"), 1)).alias("bad"))
