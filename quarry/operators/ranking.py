@@ -230,11 +230,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest_first: Sequence[Co
 
 
 def close_validity(df: DataFrame, keys: Sequence[str], start: str, name: str = "end_date") -> DataFrame:
-    """End of each version = the day before the key's next strictly later start; NULL for the last."""
-    day = F.unix_date(F.to_date(start))
-    later = Window.partitionBy(*keys).orderBy(F.col("_cv_day")).rangeBetween(1, Window.unboundedFollowing)
-    return (
-        df.withColumn("_cv_day", day)
-        .withColumn(name, F.date_sub(F.date_from_unix_date(F.when(F.col("_cv_day").isNotNull(), F.min("_cv_day").over(later))), 1))
-        .drop("_cv_day")
-    )
+    """Add ``name``: the day before the key's next strictly later start day.
+
+    It is NULL for a key's last versions and for rows without a key or start. The next start is
+    looked up among each key's distinct days, so the work grows with the versions of a key and not
+    with their square, and a key's versions spread over tasks by day.
+    """
+    day = F.to_date(start)
+    following = F.lead("_cv_day").over(Window.partitionBy(*keys).orderBy("_cv_day"))
+    days = df.select(*keys, day.alias("_cv_day")).where("_cv_day IS NOT NULL").distinct()
+    ends = days.select(*keys, "_cv_day", F.date_sub(following, 1).alias(name))
+    return df.withColumn("_cv_day", day).join(ends, [*keys, "_cv_day"], "left").select(*df.columns, name)

@@ -85,9 +85,8 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 def fact_sales(sales: DataFrame, dim_products_df: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
     """Sales lines with natural keys swapped for surrogate keys; unmatched lines keep NULL keys.
 
-    The product dimension is broadcast after a size check, so the fact table (and its hot
-    products) is never shuffled for it. The customer dimension is broadcast when small and
-    otherwise joined by shuffle, where adaptive execution splits skewed customer partitions.
+    Spark broadcasts a dimension that it measures as small; against a larger one the lines are
+    shuffled, and adaptive execution splits the partitions of hot products and customers.
     """
     prod = dim_products_df.select(F.col("product_number").alias("_pn"), "product_key")
     cust = dim_customers_df.select(F.col("customer_id").alias("_cid"), "customer_key")

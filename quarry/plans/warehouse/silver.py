@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.clean import (
@@ -23,6 +23,7 @@ from quarry.functions.clean import (
     strip_prefix,
     trim_spaces,
 )
+from quarry.operators.ranking import close_validity
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1)
 
@@ -96,30 +97,18 @@ def silver_products(raw: DataFrame) -> DataFrame:
     """Split the category id off the product key, default costs, decode lines, rebuild end dates.
 
     A version ends the day before the earliest strictly later start among rows sharing the raw
-    (unsplit) key; the raw end date is ignored. The window is per product key, which holds only
-    that product's versions.
+    (unsplit) key; the raw end date is ignored.
     """
-    start = F.to_date("prd_start_dt")
-    later = (
-        Window.partitionBy("prd_key")
-        .orderBy(F.col("_start_day"))
-        .rangeBetween(1, Window.unboundedFollowing)
-    )
-    next_start = F.min("_start_day").over(later)
     cat_id, product_number = split_category_key("prd_key")
-    return (
-        raw.withColumn("_start_day", F.unix_date(start))
-        .withColumn("_next_day", F.when(F.col("_start_day").isNotNull(), next_start))
-        .select(
-            "prd_id",
-            cat_id.alias("cat_id"),
-            product_number.alias("prd_key"),
-            "prd_nm",
-            F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
-            decode_values("prd_line", PRODUCT_LINE).alias("prd_line"),
-            start.alias("prd_start_dt"),
-            F.date_sub(F.date_from_unix_date("_next_day"), 1).alias("prd_end_dt"),
-        )
+    return close_validity(raw.drop("prd_end_dt"), ["prd_key"], "prd_start_dt", "prd_end_dt").select(
+        "prd_id",
+        cat_id.alias("cat_id"),
+        product_number.alias("prd_key"),
+        "prd_nm",
+        F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
+        decode_values("prd_line", PRODUCT_LINE).alias("prd_line"),
+        F.to_date("prd_start_dt").alias("prd_start_dt"),
+        "prd_end_dt",
     )
 
 
