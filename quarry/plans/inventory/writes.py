@@ -175,7 +175,7 @@ def place_reorders(tables: Mapping[str, DataFrame], batch: DataFrame, out: str,
 
 # Allowed code values, exact spelling.
 REORDER_STATUSES = ["Ordered", "Pending", "Received"]
-CHANGE_TYPES = ["Sale", "Restock"]
+CHANGE_TYPES = ["Sale", "Restock", "Adjustment"]
 
 
 def inventory_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -211,8 +211,6 @@ def inventory_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     for child, col, parent in references:
         df = tables[child]
         parent_keys = tables[parent].select(F.col(col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-        # Parent key sets are small next to the ledgers: broadcast them (after a size check) so a
-        # product holding much of the activity is never concentrated by a shuffle.
         orphans = df.where(F.col(col).isNotNull()).join(parent_keys, F.col(col) == F.col("_pk"), "left_anti")
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"),
