@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -141,11 +141,10 @@ def pivot_mean(df: DataFrame, index: Sequence[str], column: str, value: str, val
 
 def pivot_unique(df: DataFrame, index: Sequence[str], column: str, value: str, values: Sequence | None = None) -> DataFrame:
     """Long to wide where every (index, column) cell must be unique; a repeated cell fails the job."""
-    checked = df.withColumn(
-        "_cells", F.count(F.lit(1)).over(Window.partitionBy(*index, column))
-    ).withColumn("_ok", F.when(F.col("_cells") > 1, F.raise_error(F.lit("repeated pivot cell"))))
-    checked = checked.where(F.col("_ok").isNull()).drop("_cells", "_ok")
-    return checked.groupBy(*index).pivot(column, values).agg(F.first(value))
+    found = df.groupBy(*index, column).agg(F.count("*").alias("_rows"), F.first(value).alias("_value"))
+    repeated = F.raise_error(F.concat(F.lit("repeated pivot cell: "), F.to_json(F.struct(*index, column))))
+    cells = found.withColumn("_value", F.when(F.col("_rows") > 1, repeated).otherwise(F.col("_value")))
+    return cells.groupBy(*index).pivot(column, values).agg(F.first("_value"))
 
 
 def string_aggregate(df: DataFrame, keys: Sequence[str], expr: Column, sep: str, name: str) -> DataFrame:

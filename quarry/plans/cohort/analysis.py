@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import quality as Q
 from quarry.operators import stats as T
 from quarry.operators.aggregate import conditional_share, equal_width_histogram, value_counts
-from quarry.operators.ranking import interpolated_quantiles
+from quarry.operators.ranking import interpolated_quantiles, rank_table
 from quarry.session import scratch_folder
 
 NUMERIC = [
@@ -203,3 +203,16 @@ def stage_normality(df: DataFrame) -> DataFrame:
 
 def stage_kruskal(df: DataFrame) -> DataFrame:
     return T.kruskal_wallis(df, "Cancer_Stage", MEASURES)
+
+
+def survival_curves(df: DataFrame) -> DataFrame:
+    """Patients at risk, deaths and the share still alive after each survival time of a cancer type and stage.
+
+    ``Survival_Years`` is each patient's complete survival time; rows without it are left out.
+    """
+    times = df.select(F.col("Cancer_Type").alias("cancer_type"), F.col("Cancer_Stage").alias("cancer_stage"), F.col("Survival_Years").alias("years"))
+    ranked = rank_table(times, "years", ["cancer_type", "cancer_stage"])
+    at_risk = F.col("group_rows") - F.col("rows_before")
+    return ranked.select(
+        "cancer_type", "cancer_stage", "years", at_risk.alias("at_risk"), F.col("n_value").alias("deaths"),
+        ((at_risk - F.col("n_value")) / F.col("group_rows")).alias("survival"))

@@ -50,6 +50,10 @@ def stage_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.stage_outcomes(_cohort(spark, data_dir))
 
 
+def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.survival_curves(_cohort(spark, data_dir))
+
+
 def cost_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.cost_histogram(_cohort(spark, data_dir))
 

@@ -86,3 +86,13 @@ SELECT g.i, p.lo + (g.i - 1) * p.step AS x,
 FROM g CROSS JOIN p CROSS JOIN (SELECT Target_Severity_Score FROM cohort_patients WHERE Target_Severity_Score IS NOT NULL) c
 GROUP BY g.i, p.lo, p.step, p.n, p.h
 """
+
+SURVIVAL_CURVES = """
+SELECT g.cancer_type, g.cancer_stage, g.years, count(*) AS at_risk, count(*) FILTER (WHERE p.Survival_Years = g.years) AS deaths,
+       count(*) FILTER (WHERE p.Survival_Years > g.years) / any_value(g.patients) AS survival
+FROM (SELECT DISTINCT Cancer_Type AS cancer_type, Cancer_Stage AS cancer_stage, Survival_Years AS years,
+             count(*) OVER (PARTITION BY Cancer_Type, Cancer_Stage) AS patients
+      FROM cohort_patients WHERE Survival_Years IS NOT NULL) g
+JOIN cohort_patients p ON p.Cancer_Type = g.cancer_type AND p.Cancer_Stage = g.cancer_stage AND p.Survival_Years >= g.years
+GROUP BY 1, 2, 3
+"""

@@ -3,12 +3,13 @@ from fetched ``[metadata, records]`` pages (columns key, page, status, body)."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregate import pivot_mean
+from quarry.operators.aggregate import pivot_mean, pivot_unique
 from quarry.sources.files import write_csv
 from quarry.sources.paged_json import page_records
 
@@ -78,6 +79,17 @@ def indicator_observations(pages: DataFrame, countries: DataFrame,
     return joined.drop("indicator_id", "name", "id")
 
 
+def indicator_panel(observations: DataFrame) -> DataFrame:
+    """One row per country and year with a column for each observed indicator.
+
+    Columns are the indicator names in lower case, other characters than letters and digits as ``_``.
+    A country with two values for one indicator and year fails the job, as either could be wrong.
+    """
+    names = [r[0] for r in observations.select("indicator_name").distinct().orderBy("indicator_name").collect()]
+    wide = pivot_unique(observations, ["country_id", "country_value", "year"], "indicator_name", "value", names)
+    return wide.toDF("country_id", "country", "year", *[re.sub(r"\W+", "_", name.lower()) for name in names])
+
+
 def indicator_relationships(observations: DataFrame, category: str = "health_indicators",
                             groups: Mapping[str, Sequence[str]] = INDICATOR_GROUPS) -> DataFrame:
     """Pivot one group's indicators by (country, year), averaging repeats, then correlate every

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.plans.inventory import history as H
 from quarry.plans.inventory import reads as R
 from quarry.plans.inventory import writes as W
 from quarry.session import scratch_folder
@@ -30,6 +31,8 @@ category_price_summary = R.category_price_summary_job
 suppliers_per_category = R.suppliers_per_category_job
 lookup_lists = R.lookup_lists_job
 stock_balance_check = R.stock_balance_check_job
+stock_level_history = H.stock_level_history_job
+reorder_lead_time = H.reorder_lead_time_job
 inventory_constraints = W.inventory_constraints_job
 
 

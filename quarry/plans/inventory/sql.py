@@ -110,3 +110,25 @@ WITH expected AS (
     FROM products p LEFT JOIN opening_stock o ON o.product_id = p.product_id)
 SELECT *, stock_quantity - expected_quantity AS difference FROM expected WHERE stock_quantity <> expected_quantity
 """
+
+STOCK_LEVEL_HISTORY = """
+SELECT product_id, entry_date, net_change, CAST(closing_quantity AS BIGINT) AS closing_quantity, closing_quantity <= reorder_level AS needs_reorder
+FROM (SELECT p.product_id, e.entry_date, p.reorder_level, CAST(sum(e.change_quantity) AS BIGINT) AS net_change,
+             coalesce(any_value(o.opening_quantity), 0)
+             + sum(sum(e.change_quantity)) OVER (PARTITION BY p.product_id ORDER BY e.entry_date) AS closing_quantity
+      FROM stock_entries e JOIN products p USING (product_id) LEFT JOIN opening_stock o USING (product_id)
+      WHERE o.product_id IS NULL OR e.entry_date >= o.opening_date
+      GROUP BY p.product_id, e.entry_date, p.reorder_level)
+"""
+
+REORDER_LEAD_TIME = """
+WITH matched AS (
+  SELECT r.reorder_id, r.reorder_date,
+         (SELECT min({'day': s.shipment_date, 'id': s.shipment_id, 'supplier': s.supplier_id}) FROM shipments s
+          WHERE s.product_id = r.product_id AND s.shipment_date >= r.reorder_date) AS s
+  FROM reorders r WHERE lower(trim(r.status)) = 'received'),
+days AS (SELECT s.supplier AS supplier_id, s.day - reorder_date AS days FROM matched WHERE s IS NOT NULL)
+SELECT d.supplier_id, any_value(p.supplier_name) AS supplier_name, count(*) AS reorders, quantile_cont(days, 0.5) AS median_days,
+       quantile_cont(days, 0.75) - quantile_cont(days, 0.25) AS iqr_days
+FROM days d LEFT JOIN suppliers p USING (supplier_id) GROUP BY d.supplier_id
+"""

@@ -15,6 +15,7 @@ from quarry.operators.aggregate import numeric_summary, range_histogram
 from quarry.operators.ranking import interpolated_quantiles
 from quarry.operators.relational import sample_rows
 from quarry.plans.warehouse import gold as G
+from quarry.plans.warehouse import insights as I
 from quarry.plans.warehouse import layers as L
 from quarry.plans.warehouse import reports as R
 from quarry.plans.warehouse import silver as S
@@ -128,6 +129,21 @@ def monthly_category_sales(spark: SparkSession, data_dir: str, year: int = 2025,
     return R.monthly_category_sales(fact, dim_p, year, month)
 
 
+# ---- customer and product insights --------------------------------------------------------
+
+def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.product_lifecycle(silver_products(spark, data_dir), silver_sales(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.products_bought_together(_raw(spark, data_dir, "crm_sales_details"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.date()) -> DataFrame:
+    fact, _, dim_c = _gold(spark, data_dir)
+    return I.customer_segments(fact, dim_c, as_of)
+
+
 # ---- checks -------------------------------------------------------------------------------
 
 def customer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,6 +308,11 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
     return L.warehouse_refresh(spark, _source_paths(data_dir), root or scratch_folder(spark, "warehouse"), as_of, "parquet")
 
 
+def publish_warehouse(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, root: str | None = None) -> DataFrame:
+    """Rebuild the three layers and publish them under their names; lists what can be read by name."""
+    return L.publish_warehouse(spark, _source_paths(data_dir), root or scratch_folder(spark, "warehouse"), as_of, "parquet")
+
+
 def warehouse_audit(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The nineteen checks over freshly built silver and gold tables, one count per check."""
     fact, dim_p, dim_c = _gold(spark, data_dir)

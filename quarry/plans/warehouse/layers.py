@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import quality as Q
-from quarry.sources.files import full_refresh, run_logged_loads
+from quarry.sources.catalog import publish_layer, published_objects
+from quarry.sources.files import full_refresh, read_csv_quoted, run_logged_loads
 from quarry.plans.warehouse import gold as G
 from quarry.plans.warehouse.silver import DEFAULT_AS_OF, SILVER_BUILDERS
 
@@ -47,11 +48,7 @@ BRONZE_SCHEMAS = {
 
 def read_source(spark: SparkSession, path: str, schema: str, fmt: str) -> DataFrame:
     """Read one delivered extract with its declared schema (CSV with header, or Parquet)."""
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return (reader.option("header", True).option("mode", "FAILFAST").option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return reader.format(fmt).load(path)
+    return read_csv_quoted(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
 
 
 def load_bronze(spark: SparkSession, sources: Mapping[str, str], bronze_root: str, fmt: str = "csv") -> DataFrame:
@@ -198,3 +195,22 @@ def published_root(spark: SparkSession, root: str) -> str:
     if latest is None:
         raise FileNotFoundError(f"no published warehouse run under {root}")
     return f"{root}/runs/{latest}"
+
+
+def publish_warehouse(
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    root: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    fmt: str = "csv",
+) -> DataFrame:
+    """Refresh the warehouse under ``root`` and publish its newest run as databases ``bronze``, ``silver`` and
+    ``gold``: six tables, six tables and the three star-schema views. Names of an earlier run are replaced
+    only after all layers are written. Returns one row per object, as found when read by its name."""
+    warehouse_refresh(spark, sources, root, as_of, fmt)
+    run = published_root(spark, root)
+    names = {"bronze": list(BRONZE_SCHEMAS), "silver": list(SILVER_BUILDERS), "gold": ["dim_customers", "dim_products", "fact_sales"]}
+    for layer, objects in names.items():
+        paths = {name: f"{run}/{layer}/{name}" for name in objects}
+        publish_layer(spark, layer, f"{root}/databases/{layer}", **{"views" if layer == "gold" else "tables": paths})
+    return published_objects(spark, names)

@@ -266,3 +266,45 @@ SELECT year(f.order_date) AS order_year, p.category, CAST(sum(f.sales_amount) AS
 FROM g_fact f LEFT JOIN g_products p ON f.product_key = p.product_key
 GROUP BY 1, 2
 """
+
+PRODUCT_LIFECYCLE = f"""
+WITH versions AS ({SILVER_PRODUCTS}),
+lines AS (SELECT row_number() OVER () AS line, * FROM ({SILVER_SALES})),
+fits AS (SELECT v.rowid AS version, l.* FROM (SELECT row_number() OVER () AS rowid, * FROM versions) v
+         JOIN lines l ON l.sls_prd_key = v.prd_key AND l.sls_order_dt BETWEEN v.prd_start_dt AND coalesce(v.prd_end_dt, DATE '9999-12-31'))
+SELECT v.prd_key AS product_number, v.prd_id AS product_id, v.prd_nm AS product_name, v.prd_cost AS cost,
+       v.prd_start_dt AS start_date, v.prd_end_dt AS end_date, count(l.line) AS order_lines,
+       CAST(sum(l.sls_sales) AS BIGINT) AS total_sales, CAST(sum(l.sls_quantity) AS BIGINT) AS total_quantity
+FROM (SELECT row_number() OVER () AS rowid, * FROM versions) v
+LEFT JOIN lines l ON l.sls_prd_key = v.prd_key AND l.sls_order_dt BETWEEN v.prd_start_dt AND coalesce(v.prd_end_dt, DATE '9999-12-31')
+GROUP BY v.rowid, 1, 2, 3, 4, 5, 6
+UNION ALL
+SELECT sls_prd_key, NULL, NULL, NULL, NULL, NULL, count(*), CAST(sum(sls_sales) AS BIGINT), CAST(sum(sls_quantity) AS BIGINT)
+FROM lines WHERE line NOT IN (SELECT line FROM fits) GROUP BY 1
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH baskets AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details
+                 WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+popular AS (SELECT p, count(*) AS n FROM baskets GROUP BY p),
+pairs AS (SELECT a.p AS pa, b.p AS pb, count(*) AS n FROM baskets a JOIN baskets b ON a.o = b.o AND a.p < b.p GROUP BY ALL)
+SELECT pa AS product_a, pb AS product_b, pairs.n AS orders_together, x.n AS orders_a, y.n AS orders_b,
+       CAST(pairs.n AS DOUBLE) * (SELECT count(DISTINCT o) FROM baskets) / (CAST(x.n AS DOUBLE) * y.n) AS lift
+FROM pairs JOIN popular x ON x.p = pa JOIN popular y ON y.p = pb
+"""
+
+CUSTOMER_SEGMENTS = f"""
+WITH fact AS ({FACT_SALES}), customers AS ({DIM_CUSTOMERS}),
+measures AS (
+  SELECT c.customer_key, sum(f.sales_amount) AS sales,
+         CASE WHEN count(f.customer_key) > 0 THEN count(DISTINCT f.order_number) END AS orders,
+         DATE '2026-01-01' - max(f.order_date) AS recency
+  FROM customers c LEFT JOIN fact f ON f.customer_key = c.customer_key GROUP BY 1),
+quartiles AS (SELECT quantile_cont(sales, [0.25, 0.5, 0.75]) AS s, quantile_cont(orders, [0.25, 0.5, 0.75]) AS o,
+                     quantile_cont(recency, [0.25, 0.5, 0.75]) AS r FROM measures)
+SELECT CASE WHEN sales IS NOT NULL THEN 1 + (sales > s[1])::INT + (sales > s[2])::INT + (sales > s[3])::INT END AS sales_band,
+       CASE WHEN orders IS NOT NULL THEN 1 + (orders > o[1])::INT + (orders > o[2])::INT + (orders > o[3])::INT END AS orders_band,
+       CASE WHEN recency IS NOT NULL THEN 1 + (recency > r[1])::INT + (recency > r[2])::INT + (recency > r[3])::INT END AS recency_band,
+       count(*) AS customers, CAST(sum(sales) AS BIGINT) AS total_sales
+FROM measures, quartiles GROUP BY 1, 2, 3
+"""

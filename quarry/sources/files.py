@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# Delimited files keep every digit of a timestamp.
+_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Bulk-load comma-separated rows by position with a declared schema, skipping the header.
@@ -32,20 +35,19 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_csv_quoted(
     spark: SparkSession, path: str, schema: StructType | str, quote: str = '"', multi_line: bool = False
 ) -> DataFrame:
-    """CSV with quoted fields (embedded commas, doubled quotes) and CRLF line ends.
+    """CSV with quoted fields (embedded commas, doubled quotes), as ``write_csv`` makes it.
 
-    ``multi_line`` is needed only when quoted values contain line breaks; it stops Spark from
-    splitting a file across tasks, so it stays off unless asked for.
+    A field that does not fit its column's type fails the job. ``multi_line`` is needed only when
+    quoted values contain line breaks; it stops Spark from splitting a file across tasks, so such
+    tables should arrive in several files.
     """
-    return (
+    reader = (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", quote)
-        .option("escape", quote)
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .csv(path)
+        .options(header=True, quote=quote, escape=quote, multiLine=multi_line, mode="FAILFAST", **_TIMESTAMPS)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     )
+    # With a fixed line end, other line breaks inside quotes stay as they are.
+    return (reader.option("lineSep", "\n") if multi_line else reader).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -59,8 +61,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     Leading and trailing spaces are kept (Spark's CSV writer trims them unless told not to),
     so padded raw values survive the round trip.
     """
-    (df.write.mode(mode).option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    (df.write.mode(mode).options(header=True, escape='"', **_TIMESTAMPS)
+     .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def counted_write(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> int:

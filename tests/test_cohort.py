@@ -23,6 +23,7 @@ PAIRS = [
     ("cost_burden", SQL.COST_BURDEN),
     ("stage_outcomes", SQL.STAGE_OUTCOMES),
     ("cost_histogram", SQL.COST_HISTOGRAM),
+    ("survival_curves", SQL.SURVIVAL_CURVES),
     ("encode_categories", SQL.ENCODE_CATEGORIES),
     ("cohort_pearson_matrix", SQL.COHORT_PEARSON_MATRIX),
     ("severity_density", SQL.SEVERITY_DENSITY),

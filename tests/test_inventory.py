@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.plans.inventory import history as H
 from quarry.plans.inventory import jobs as J
 from quarry.plans.inventory import sql as SQL
 from quarry.plans.inventory import writes as W
@@ -31,6 +33,8 @@ PAIRS = [
     ("suppliers_per_category", SQL.SUPPLIERS_PER_CATEGORY),
     ("lookup_lists", SQL.LOOKUP_LISTS),
     ("stock_balance_check", SQL.STOCK_BALANCE_CHECK),
+    ("stock_level_history", SQL.STOCK_LEVEL_HISTORY),
+    ("reorder_lead_time", SQL.REORDER_LEAD_TIME),
 ]
 
 
@@ -73,9 +77,9 @@ def _brute_constraints(tables):
                     out[(name, rid, "not_null", c)] += 1
                 if c in ("price", "stock_quantity", "reorder_level", "reorder_quantity", "quantity_received") and v is not None and v < 0:
                     out[(name, rid, "non_negative", c)] += 1
-            if name == "reorders" and r["status"] is not None and r["status"] not in W.REORDER_STATUSES:
+            if name == "reorders" and r["status"] is not None and r["status"] not in ("Ordered", "Pending", "Received"):
                 out[(name, rid, "allowed", "status")] += 1
-            if name == "stock_entries" and r["change_type"] is not None and r["change_type"] not in W.CHANGE_TYPES:
+            if name == "stock_entries" and r["change_type"] is not None and r["change_type"] not in ("Sale", "Restock", "Adjustment"):
                 out[(name, rid, "allowed", "change_type")] += 1
     product_ids = {r["product_id"] for r in rows["products"]}
     supplier_ids = {r["supplier_id"] for r in rows["suppliers"]}
@@ -105,7 +109,7 @@ def test_constraints_flag_planted_defects(spark):
     suppliers = spark.createDataFrame([(1, "s", "c", None, "p", "a")], W.INVENTORY_SCHEMAS["suppliers"])
     reorders = spark.createDataFrame([(1, 7, 5, dt.date(2025, 1, 1), "ordered")], W.INVENTORY_SCHEMAS["reorders"])
     shipments = spark.createDataFrame([], W.INVENTORY_SCHEMAS["shipments"])
-    entries = spark.createDataFrame([(1, 1, 3, "Adjustment", dt.date(2025, 1, 1))], W.INVENTORY_SCHEMAS["stock_entries"])
+    entries = spark.createDataFrame([(1, 1, 3, "Adjustment", dt.date(2025, 1, 1)), (2, 1, 3, "sale", dt.date(2025, 1, 1))], W.INVENTORY_SCHEMAS["stock_entries"])
     tables = {"products": products, "suppliers": suppliers, "reorders": reorders, "shipments": shipments,
               "stock_entries": entries}
     got = Counter((r[0], r[2], r[3]) for r in W.inventory_constraints(tables).collect())
@@ -179,3 +183,29 @@ def test_moments_worksheet_and_standard_modes(spark):
     # Worksheet form: covariance 1.0 over n-1, then divided by population deviations (2/3 each).
     assert ws["covariance"] == 1.0 and ws["correlation"] == 1.5 and ws["slope"] == 1.0
     assert std["covariance"] == 1.0 and abs(std["correlation"] - 1.0) < 1e-12 and std["slope"] == 1.0
+
+
+def test_stock_history_starts_from_the_count_and_takes_late_entries_on_their_day(spark):
+    day = lambda d: dt.date(2025, 3, d)
+    products = spark.createDataFrame([(1, 5), (2, 0)], "product_id bigint, reorder_level bigint")
+    opening = spark.createDataFrame([(1, 10, day(2))], "product_id bigint, opening_quantity bigint, opening_date date")
+    entries = [(1, -9, day(1)), (1, -4, day(5)), (1, -2, day(3)), (1, 1, day(3)), (2, -1, day(1)), (3, 5, day(1))]
+    got = H.stock_level_history(products, opening, spark.createDataFrame(entries, "product_id bigint, change_quantity bigint, entry_date date"))
+    assert sorted(map(tuple, got.collect())) == [(1, day(3), -1, 9, False), (1, day(5), -4, 5, True), (2, day(1), -1, -1, True)]
+
+
+def test_reorders_meet_the_earliest_later_shipment(spark):
+    rng = random.Random(4)
+    day = lambda: dt.date(2025, 1, 1) + dt.timedelta(rng.randrange(40))
+    reorders = [(i, rng.randrange(4), day(), rng.choice(["Received", " received", "Ordered", None])) for i in range(120)]
+    shipments = [(i, rng.randrange(3), rng.randrange(5), day()) for i in range(60)]
+    want = Counter()
+    for _, product, asked, status in reorders:
+        later = [(came, i, supplier) for i, p, supplier, came in shipments if p == product and came >= asked]
+        if later and (status or "").strip().lower() == "received":
+            came, i, supplier = min(later)
+            want[product, asked, i, supplier, came] += 1
+    got = H.reorder_matches(
+        spark.createDataFrame(reorders, "reorder_id bigint, product_id bigint, reorder_date date, status string"),
+        spark.createDataFrame(shipments, "shipment_id bigint, product_id bigint, supplier_id bigint, shipment_date date")).collect()
+    assert Counter({(r[0], r[1], r[3], r[4], r[5]): r[2] for r in got}) == want

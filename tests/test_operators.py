@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.operators import aggregate as A
 from quarry.operators import quality as Q
 from quarry.operators import relational as R
-from quarry.sources.catalog import publish_layer
+from quarry.sources.catalog import publish_layer, published_objects
 
 
 def test_relational_helpers(spark):
@@ -67,9 +67,18 @@ def test_cast_roundtrip_and_key_checks(spark):
     assert keys == {"1": 2, None: 1}
 
 
-def test_publish_layer_registers_tables_and_views(spark):
-    folder = tempfile.mkdtemp(prefix="quarry-layer-") + "/t"
-    spark.createDataFrame([(1,), (2,)], "id bigint").write.parquet(folder)
-    names = publish_layer(spark, "gold_test", tables={"t": folder}, views={"v": spark.range(3)})
-    assert names == ["gold_test.t", "gold_test_v"]
-    assert spark.table("gold_test.t").count() == 2 and spark.table("gold_test_v").count() == 3
+def test_published_names_are_replaced_and_outlive_the_session(spark):
+    root = tempfile.mkdtemp(prefix="quarry-layer-")
+    for n in (2, 3):
+        spark.range(n).write.parquet(f"{root}/{n}")
+    publish_layer(spark, "layer_test", f"{root}/db", tables={"t": f"{root}/2", "u": f"{root}/2"}, views={"v": f"{root}/2"})
+    publish_layer(spark, "layer_test", f"{root}/db", tables={"t": f"{root}/3", "v": f"{root}/3"}, views={"u": f"{root}/3"})
+    got = published_objects(spark.newSession(), {"layer_test": ["t", "u", "v"]}).collect()
+    assert [tuple(r) for r in got] == [("layer_test", "t", "table", 1, 3), ("layer_test", "u", "view", 1, 3), ("layer_test", "v", "table", 1, 3)]
+
+
+def test_pivot_refuses_repeated_cells(spark):
+    cells = spark.createDataFrame([("a", "x", 1.0), ("a", "y", None), ("b", "x", 3.0)], "k string, c string, v double")
+    assert sorted(map(tuple, A.pivot_unique(cells, ["k"], "c", "v", ["x", "y"]).collect())) == [("a", 1.0, None), ("b", 3.0, None)]
+    with pytest.raises(Exception, match="repeated pivot cell"):
+        A.pivot_unique(cells.union(cells.where("v = 3")), ["k"], "c", "v", ["x", "y"]).collect()

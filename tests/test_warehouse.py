@@ -45,6 +45,9 @@ PAIRS = [
     ("sales_amount_outliers", SQL.SALES_AMOUNT_OUTLIERS),
     ("sales_price_ranges", SQL.SALES_PRICE_RANGES),
     ("yearly_sales_trend", SQL.YEARLY_SALES_TREND),
+    ("product_lifecycle", SQL.PRODUCT_LIFECYCLE),
+    ("products_bought_together", SQL.PRODUCTS_BOUGHT_TOGETHER),
+    ("customer_segments", SQL.CUSTOMER_SEGMENTS),
 ]
 
 
