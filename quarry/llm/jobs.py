@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, decontamination, line_dedup, repetition, secrets, simhash, substring_dedup, token_counts, token_files, url_filter
+from quarry.llm import bpe, decontamination, line_dedup, pieces, repetition, secrets, simhash, substring_dedup, token_counts, token_files, url_filter
 from quarry.session import scratch_folder
 from quarry.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that every document shares with earlier ones, and a digest of the rest."""
     return substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids and decoded text with a SentencePiece model."""
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")).drop("ids")
