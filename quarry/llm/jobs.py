@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, decontamination, line_dedup, pieces, repetition, secrets, simhash, substring_dedup, token_counts, token_files, url_filter
+from quarry.llm import bpe, decontamination, line_dedup, pieces, repetition, search, secrets, simhash, substring_dedup, token_counts, token_files, url_filter
 from quarry.session import scratch_folder
 from quarry.sources.tables import read_table
 
@@ -70,3 +70,8 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and decoded text with a SentencePiece model."""
     return pieces.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")).drop("ids")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
