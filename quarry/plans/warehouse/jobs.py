@@ -85,16 +85,16 @@ def dim_products(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return spark.read.parquet(path)
 
 
-def _gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sales fact over written dimensions, which fix the surrogate keys; its rows are made as they are read."""
     root = scratch_folder(spark, "gold")
     dim_p = dim_products(spark, data_dir, f"{root}/dim_products")
     dim_c = dim_customers(spark, data_dir, f"{root}/dim_customers")
-    full_refresh(G.fact_sales(silver_sales(spark, data_dir), dim_p, dim_c), f"{root}/fact_sales")
-    return spark.read.parquet(f"{root}/fact_sales"), dim_p, dim_c
+    return G.fact_sales(silver_sales(spark, data_dir), dim_p, dim_c), dim_p, dim_c
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _gold(spark, data_dir)[0]
+    return _star(spark, data_dir)[0]
 
 
 # ---- star-schema reports ------------------------------------------------------------------
@@ -120,13 +120,16 @@ def yearly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    fact, dim_p, _ = _gold(spark, data_dir)
-    return R.sales_by_product(fact, dim_p)
+    customers = _customer_rows(spark, data_dir).select("customer_id")
+    return R.sales_by_product(silver_sales(spark, data_dir), dim_products(spark, data_dir), customers)
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 6) -> DataFrame:
-    fact, dim_p, _ = _gold(spark, data_dir)
-    return R.monthly_category_sales(fact, dim_p, year, month)
+    # The raw number of a date lets the scan skip other months.
+    first = (year * 100 + month) * 100
+    lines = _raw(spark, data_dir, "crm_sales_details").where(F.col("sls_order_dt").between(first + 1, first + 31))
+    products = _current_products(spark, data_dir).select("product_number", "category")
+    return R.monthly_category_sales(S.silver_sales(lines), products, _customer_rows(spark, data_dir).select("customer_id"), year, month)
 
 
 # ---- customer and product insights --------------------------------------------------------
@@ -140,7 +143,7 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.date()) -> DataFrame:
-    fact, _, dim_c = _gold(spark, data_dir)
+    fact, _, dim_c = _star(spark, data_dir)
     return I.customer_segments(fact, dim_c, as_of)
 
 
@@ -314,16 +317,20 @@ def publish_warehouse(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
 
 
 def warehouse_audit(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The nineteen checks over freshly built silver and gold tables, one count per check."""
-    fact, dim_p, dim_c = _gold(spark, data_dir)
-    silver = {
-        "crm_cust_info": silver_customers(spark, data_dir),
-        "crm_prd_info": silver_products(spark, data_dir),
-        "crm_sales_details": silver_sales(spark, data_dir),
-        "erp_cust_az12": silver_demographics(spark, data_dir, as_of.date()),
-        "erp_loc_a101": silver_locations(spark, data_dir),
-        "erp_px_cat_g1v2": silver_categories(spark, data_dir, as_of),
+    """The nineteen checks over freshly built silver and gold tables, one count per check.
+
+    Each silver table and dimension is cleaned and written once; a check then reads its own columns.
+    """
+    root = scratch_folder(spark, "audit")
+    load_silver(spark, data_dir, as_of, root)
+    silver = L.read_layer(spark, root, S.SILVER_BUILDERS)
+    gold = {
+        "dim_customers": G.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": G.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
     }
-    gold = {"dim_customers": dim_c, "dim_products": dim_p, "fact_sales": fact}
+    for name, frame in gold.items():
+        full_refresh(frame, f"{root}/{name}")
+    gold = L.read_layer(spark, root, gold)
+    gold["fact_sales"] = G.fact_sales(silver["crm_sales_details"], gold["dim_products"], gold["dim_customers"])
     checks = L.audit_checks(_raw(spark, data_dir, "crm_sales_details"), silver, gold, as_of.date())
     return L.audit_report(checks)

@@ -1,23 +1,27 @@
-"""Reports over the star schema.
-
-Where a report only needs dimension attributes, it aggregates the sales lines first and joins
-the dimensions to the much smaller partial aggregate: the fact table is scanned once, never
-shuffled row by row, and a hot product or customer is folded map-side before any exchange.
-Results equal the ones computed over the materialised fact rows, fan-out included, because each
-partial aggregate is joined to every dimension row its natural key matches.
-
-Dimension sides built on the fly (not read from a materialised table) are left to Spark's join
-selection: small ones are broadcast from the planner's size estimate, and adaptive execution
-switches a shuffle join to a broadcast at runtime when the measured side is small. An explicit
-row count would re-run the side's whole plan just to size it.
+"""Reports over the star schema, computed from the cleaned sales lines and the dimensions' rows.
+
+Lines are summed by their natural keys before they meet a dimension: the line table is scanned once and
+folded map-side, so a best-seller or busy customer is a few rows when it reaches a join, however large
+the dimensions are. Results equal those over the fact table, fan-out included: a line stands for one
+fact row for each pair of product and customer rows that its keys match.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _fact_rows(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """``sales`` with ``_w``, the number of customer rows that each line matches (1 if none).
+
+    Only customers with several rows are joined: few, as a customer has one row unless sources disagree.
+    """
+    several = customers.groupBy(F.col("customer_id").alias("_cid")).agg(F.count("*").alias("_n")).where("_n > 1")
+    return sales.join(several, F.col("sls_cust_id") == F.col("_cid"), "left").withColumn("_w", F.coalesce("_n", F.lit(1)))
+
 
 def sales_by_category_country(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Total sales and line count by product category and customer country.
@@ -27,10 +31,9 @@ def sales_by_category_country(sales: DataFrame, products: DataFrame, customers:
     dimension row).
     """
     prod = products.select(F.col("product_number").alias("_pn"), "category")
-    lines = sales.select("sls_prd_key", "sls_cust_id", "sls_sales").join(prod, F.col("sls_prd_key") == F.col("_pn"), "left")
-    per_customer = lines.groupBy("category", "sls_cust_id").agg(
-        F.sum("sls_sales").alias("_sales"), F.count(F.lit(1)).alias("_lines")
-    )
+    per_pair = sales.groupBy("sls_prd_key", "sls_cust_id").agg(F.sum("sls_sales").alias("_sales"), F.count("*").alias("_lines"))
+    per_customer = per_pair.join(prod, F.col("sls_prd_key") == F.col("_pn"), "left").groupBy("category", "sls_cust_id").agg(
+        F.sum("_sales").alias("_sales"), F.sum("_lines").alias("_lines"))
     cust = customers.select(F.col("customer_id").alias("_cid"), "country")
     joined = per_customer.join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
     return joined.groupBy("category", "country").agg(
@@ -49,11 +52,10 @@ def sales_by_customer_profile(sales: DataFrame, products: DataFrame, customers:
     matches is one distinct customer of its profile group.
     """
     weights = products.groupBy(F.col("product_number").alias("_pn")).agg(F.count(F.lit(1)).alias("_w"))
-    lines = sales.select("sls_prd_key", "sls_cust_id", "sls_sales").join(weights, F.col("sls_prd_key") == F.col("_pn"), "left")
+    per_pair = sales.groupBy("sls_prd_key", "sls_cust_id").agg(F.sum("sls_sales").alias("_sales"), F.count("*").alias("_lines"))
     w = F.coalesce(F.col("_w"), F.lit(1))
-    per_customer = lines.groupBy("sls_cust_id").agg(
-        F.sum(F.col("sls_sales") * w).alias("_sales"), F.sum(w).alias("_lines")
-    )
+    per_customer = per_pair.join(weights, F.col("sls_prd_key") == F.col("_pn"), "left").groupBy("sls_cust_id").agg(
+        F.sum(F.col("_sales") * w).alias("_sales"), F.sum(F.col("_lines") * w).alias("_lines"))
     cust = customers.select(F.col("customer_id").alias("_cid"), "country", "gender", "marital_status")
     joined = per_customer.join(cust, F.col("sls_cust_id") == F.col("_cid"), "left")
     return joined.groupBy("country", "gender", "marital_status").agg(
@@ -63,55 +65,45 @@ def sales_by_customer_profile(sales: DataFrame, products: DataFrame, customers:
     )
 
 
-def sales_by_product(fact: DataFrame, dim_products_df: DataFrame) -> DataFrame:
-    """Per product key (NULL = unmatched lines): total sales, quantity and distinct orders."""
-    per_key = fact.groupBy("product_key").agg(
-        F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("order_number").cast("bigint").alias("orders"),
+def sales_by_product(sales: DataFrame, dim_products_df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per product key (NULL = unmatched lines): total sales, quantity and distinct orders.
+
+    ``customers`` has one row per customer dimension row (customer_id).
+    """
+    per_order = _fact_rows(sales, customers).groupBy("sls_prd_key", "sls_ord_num").agg(
+        F.sum(F.col("sls_sales") * F.col("_w")).alias("_sales"), F.sum(F.col("sls_quantity") * F.col("_w")).alias("_quantity"))
+    prod = dim_products_df.select("product_key", "product_number", "product_name", "category")
+    joined = per_order.join(prod, F.col("sls_prd_key") == F.col("product_number"), "left")
+    return joined.groupBy("product_key", "product_number", "product_name", "category").agg(
+        F.sum("_sales").cast("bigint").alias("total_sales"),
+        F.sum("_quantity").cast("bigint").alias("total_quantity"),
+        F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
     )
-    prod = dim_products_df.select(F.col("product_key").alias("_pk"), "product_number", "product_name", "category")
-    joined = per_key.join(prod, F.col("product_key") == F.col("_pk"), "left")
-    return joined.select(
-        "product_key", "product_number", "product_name", "category", "total_sales", "total_quantity", "orders"
+
+
+def _by_category(sales: DataFrame, products: DataFrame, customers: DataFrame, *by: str) -> DataFrame:
+    """Sales total, fact rows and distinct orders per ``by`` columns of the lines and product category."""
+    per_order = _fact_rows(sales, customers).groupBy(*by, "sls_prd_key", "sls_ord_num").agg(
+        F.sum(F.col("sls_sales") * F.col("_w")).alias("_sales"), F.sum("_w").alias("_lines"))
+    prod = products.select(F.col("product_number").alias("_pn"), "category")
+    return per_order.join(prod, F.col("sls_prd_key") == F.col("_pn"), "left").groupBy(*by, "category").agg(
+        F.sum("_sales").cast("bigint").alias("total_sales"),
+        F.sum("_lines").cast("bigint").alias("order_lines"),
+        F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
     )
 
 
-def monthly_category_sales(fact: DataFrame, dim_products_df: DataFrame, year: int, month: int) -> DataFrame:
+def monthly_category_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, year: int, month: int) -> DataFrame:
     """Sales total, lines and distinct orders per category for one calendar month of order dates."""
-    import datetime as dt
-
     first = dt.date(year, month, 1)
     after = dt.date(year + (month == 12), month % 12 + 1, 1)
-    in_month = fact.where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.lit(after)))
-    prod = dim_products_df.select(F.col("product_key").alias("_pk"), "category")
-    joined = in_month.join(prod, F.col("product_key") == F.col("_pk"), "left")
-    return joined.groupBy("category").agg(
-        F.sum("sales_amount").cast("bigint").alias("total_sales"),
-        F.count(F.lit(1)).cast("bigint").alias("order_lines"),
-        F.count_distinct("order_number").cast("bigint").alias("orders"),
-    )
+    in_month = sales.where((F.col("sls_order_dt") >= F.lit(first)) & (F.col("sls_order_dt") < F.lit(after)))
+    return _by_category(in_month, products, customers)
 
 
 def yearly_sales_trend(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Per order year and product category: total sales, lines and distinct orders over the fact rows.
 
-    ``products`` has one row per product dimension row (product_number, category) and
-    ``customers`` one row per customer dimension row (customer_id). A line stands for one fact
-    row per matching product row and customer row, so lines are joined to the product rows and
-    weighted by their customer's row count (1 when unmatched). Lines without an order date form
-    the NULL year.
+    Lines without an order date form the NULL year.
     """
-    prod = products.select(F.col("product_number").alias("_pn"), "category")
-    weights = customers.groupBy(F.col("customer_id").alias("_cid")).agg(F.count(F.lit(1)).alias("_w"))
-    lines = (
-        sales.select("sls_prd_key", "sls_cust_id", "sls_ord_num", "sls_sales", F.year("sls_order_dt").alias("order_year"))
-        .join(prod, F.col("sls_prd_key") == F.col("_pn"), "left")
-        .join(weights, F.col("sls_cust_id") == F.col("_cid"), "left")
-    )
-    w = F.coalesce(F.col("_w"), F.lit(1))
-    return lines.groupBy("order_year", "category").agg(
-        F.sum(F.col("sls_sales") * w).cast("bigint").alias("total_sales"),
-        F.sum(w).cast("bigint").alias("order_lines"),
-        F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
-    )
+    return _by_category(sales.withColumn("order_year", F.year("sls_order_dt")), products, customers, "order_year")
