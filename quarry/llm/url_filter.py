@@ -1,9 +1,10 @@
 """URL filtering by templates that are learned per host.
 
-Paths are a tree of segments. A segment that is numeric becomes a wildcard, and so does one that is rare
-below its parent, unless it has enough labelled pages to be judged by them alone. Other sibling branches
-whose labelled shares do not differ significantly are merged, and a template is rejected if its share of unwanted pages, smoothed by
-that of the template above it, is too high. Labels come from a rule list that covers part of the pages.
+Paths are a tree of segments. A segment with a digit or over 40 characters becomes a wildcard, and so does
+one that is rare below its parent, unless it has enough labelled pages to be judged by them alone. Other
+sibling branches whose labelled shares do not differ significantly are merged, and a template is rejected
+if its share of unwanted pages, smoothed by that of the template above it, is too high. Labels come from a
+rule list that covers part of the pages.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _split_url(url: Column) -> tuple[Column, Column]:
 def _learn(shapes: DataFrame, min_share: float, enough: float, smoothing: float, z: float) -> DataFrame:
     """``host, segments, share``: the smoothed unwanted share of every shape's template.
 
-    ``shapes`` has one row per host and generalised path with its pages ``n``, labelled pages ``seen`` and
+    ``shapes`` has one row per host and path with its pages ``n``, labelled pages ``seen`` and
     unwanted ones ``bad``. A segment with ``enough`` labelled pages is a branch of its own. The tree is walked
     level by level, below templates whose labels disagree, until no labelled page has further segments; each
     level aggregates shapes, not pages.
@@ -66,7 +67,9 @@ def _learn(shapes: DataFrame, min_share: float, enough: float, smoothing: float,
         ended.append(tree.where(~going))
         tree = tree.where(going).withColumn("part", F.get("segments", F.lit(depth)))
         parts = tree.groupBy("node", "node_n", "node_seen", "share", "part").agg(*counts)
-        kept = F.when((F.col("n") >= min_share * F.col("node_n")) | (F.col("seen") >= enough), F.col("part")).otherwise(ANY)
+        varies = F.col("part").rlike("[0-9]") | (F.length("part") > 40)  # from page to page
+        common = ~varies & (F.col("n") >= min_share * F.col("node_n"))
+        kept = F.when(common | (F.col("seen") >= enough), F.col("part")).otherwise(ANY)
         # Only branches with few labels are merged: at most 1 / min_share and the wildcard below a node.
         alone = F.when(F.col("seen") >= enough, F.col("branch"))
         branches = parts.groupBy("node", "node_seen", "share", kept.alias("branch")).agg(*counts).withColumn("own", own_share).withColumn("alone", alone)
@@ -107,10 +110,8 @@ def judge_urls(
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     ranked = sorted(rules, key=lambda r: -len(r.pattern))
     pick = lambda value: F.coalesce(*(F.when(r.fits(F.col("host"), F.col("path")), F.lit(value(r))) for r in ranked), F.lit(None))
-    # A segment with a digit varies from page to page; so do long ones.
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    general = F.transform(parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), ANY).otherwise(s))
-    judged = parsed.select("*", pick(lambda r: r.pattern).alias("rule"), pick(lambda r: r.allow).alias("allow"), general.alias("segments"))
+    judged = parsed.select("*", pick(lambda r: r.pattern).alias("rule"), pick(lambda r: r.allow).alias("allow"), parts.alias("segments"))
     shapes = judged.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count("allow").alias("seen"), F.count(F.when(~F.col("allow"), 1)).alias("bad"))
     # So many labels of one kind outweigh any template above.
