@@ -1,9 +1,8 @@
-"""Byte-pair encoding and decoding of whole texts through a table of distinct words.
+"""Byte-pair encoding and decoding of whole texts through tables of distinct words.
 
-The corpus is split at white space, every distinct word is encoded once, and ids are put back by position.
-Frequent words form a bounded table that each task holds: a document travels as their codes, with gaps for
-rarer words. Those are brought together by word, encoded once, and joined back into the gaps. Decoding looks
-every id up in the id-to-piece table.
+Texts are split at white space. The most frequent words of a sample are encoded once and shared with every
+task as a table; a task adds the other words that it meets, each encoded once while it is remembered. Ids
+are put back by position. Decoding looks every id up in the id-to-piece table.
 """
 
 from __future__ import annotations
@@ -16,124 +15,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.vocabulary import count_pieces, encode_pieces, frequent_part, load_tokenizer, read_spec, split_words
-from quarry.session import scratch_folder
+from quarry.llm.vocabulary import count_pieces, encode_pieces, load_tokenizer, read_spec, split_words, word_ids
 
-DICTIONARY_ROWS = 800_000  # about 150 MB in a Python worker
-_GAP = (1 << 24) - 1
-_GAPPED = "doc bigint, id bigint, own bigint, codes binary, words array<string>"
+SAMPLE_TEXTS = 10_000  # texts whose words are counted for the shared table
+SHARED_WORDS = 100_000  # rows of that table; about 10 MB
 
 
-def _pack_codes(codes: list[int]) -> bytes:
-    """Codes under 2**24 by byte plane, which compresses better than whole numbers."""
-    values = np.array(codes, np.uint32)
-    return pack(np.concatenate([(values >> shift).astype(np.uint8) for shift in (0, 8, 16)]).tobytes())
+def shared_words(docs: DataFrame, spec: str, sample: int = SAMPLE_TEXTS, limit: int = SHARED_WORDS) -> dict[bytes, list[int]]:
+    """The ids of the ``limit`` most frequent words of about ``sample`` texts. It saves work and changes no result."""
+    texts = docs.select(F.coalesce("text", F.lit("")))
+    part = texts.sample(min(1.0, sample / max(1, docs.count())), seed=1)
+    frequent = count_pieces(part, split_words, least=2).orderBy(F.desc("n"), "piece").limit(limit)
+    table = encode_pieces(frequent, spec).toArrow()
+    return {word.encode(): ids for word, ids in zip(table["piece"].to_pylist(), table["ids"].to_pylist())}
 
 
-def _unpack_codes(packed: bytes) -> list[int]:
-    planes = np.frombuffer(_unpack(packed), np.uint8).reshape(3, -1).astype(np.uint32)
-    return (planes[0] | planes[1] << 8 | planes[2] << 16).tolist()
-
-
-def pack(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> bytes:
-    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The ids of a text that ``encode_texts`` packed."""
-    return np.frombuffer(_unpack(packed), "<u4")
-
-
-def encode_texts(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY_ROWS) -> DataFrame:
-    """``doc_id, ids, copies``: the ids of each text, packed as ``unpack`` reads them.
-
-    For tokenizers whose words do not depend on the white space around them. No begin or end token is
-    added; special strings inside a text become their own ids. A NULL text is empty. Rows with equal id
-    and text are one row with their number in ``copies``.
-    """
-    spark = docs.sparkSession
-    spec = read_spec(tokenizer_file)
-    text = F.coalesce("text", F.lit("")).alias("text")
-    folder = scratch_folder(spark, "words")
-    count_pieces(docs.select(text), split_words, least=2).write.parquet(folder)
-    frequent, _ = frequent_part(spark.read.parquet(folder), min(dictionary, _GAP))
-    table = encode_pieces(frequent, spec).toArrow().sort_by([("n", "descending")])
-    codes = spark.sparkContext.broadcast({word: code for code, word in enumerate(table["piece"].to_pylist())})
-    known_ids = spark.sparkContext.broadcast([np.array(ids.as_py(), "<u4").tobytes() for ids in table["ids"]])
-    shared = spark.sparkContext.broadcast(spec)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = codes.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part, packed, rest = batch.slice(start, 1000), [], []
-                for value in part.column("text"):
-                    words = split_words(value.as_py())
-                    found = [known.get(w, _GAP) for w in words]
-                    packed.append(_pack_codes(found))
-                    rest.append([w for w, code in zip(words, found) if code == _GAP])
-                columns = [*(part.column(c) for c in ("doc", "id", "own")), pa.array(packed, pa.binary()), pa.array(rest, pa.list_(pa.string()))]
-                yield pa.record_batch(columns, ["doc", "id", "own", "codes", "words"])
-
-    def encode_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, ids = load_tokenizer(shared.value), None, b""
-        for batch in batches:
-            found = []
-            for word in batch.column("word").to_pylist():  # equal words follow each other
-                if word != last:
-                    last, ids = word, np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-                found.append(ids)
-            yield pa.record_batch([*(batch.column(c) for c in ("id", "own", "pos")), pa.array(found, pa.binary())], ["id", "own", "pos", "ids"])
-
-    def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = known_ids.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part, done = batch.slice(start, 1000), []
-                for packed, fill in zip(part.column("codes"), part.column("fill")):
-                    rest = iter(fill.as_py() or ())
-                    done.append(pack(b"".join([next(rest) if c == _GAP else known[c] for c in _unpack_codes(packed.as_py())])))
-                yield pa.record_batch([part.column("doc"), pa.array(done, pa.binary()), part.column("copies")], ["doc_id", "ids", "copies"])
-
-    doc = F.col("doc_id").cast("bigint")
-    # The id and a hash of id and text name a row; without NULLs, one shuffle serves grouping and join.
-    keyed = docs.select(doc.alias("doc"), F.coalesce(doc, F.lit(0)).alias("id"), F.xxhash64(doc, "text").alias("own"), text)
-    gapped = keyed.mapInArrow(look_up, _GAPPED)
-    whole = gapped.groupBy("id", "own").agg(F.first("doc").alias("doc"), F.first("codes").alias("codes"), F.count("*").alias("copies"))
-    rare = gapped.select("id", "own", F.posexplode("words").alias("pos", "word")).repartition("word").sortWithinPartitions("word")
-    filled = rare.mapInArrow(encode_runs, "id bigint, own bigint, pos int, ids binary").groupBy("id", "own").agg(
-        F.sort_array(F.collect_set(F.struct("pos", "ids"))).alias("fill"))
-    return whole.join(filled, ["id", "own"], "left").select("doc", "copies", "codes", F.col("fill.ids").alias("fill")).mapInArrow(
-        fill_gaps, "doc_id bigint, ids binary, copies bigint")
-
-
-def round_trip(docs: DataFrame, tokenizer_file: str, dictionary: int = DICTIONARY_ROWS) -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer_file: str, limit: int = SHARED_WORDS) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` for each row of ``docs`` (``doc_id``, ``text``).
 
-    The digests cover the ids as little-endian unsigned 32-bit integers and the decoded text in UTF-8,
-    special strings included; ``ids`` is packed as ``unpack`` reads it. NULL texts count as empty; equal rows come back as often as they came.
+    For tokenizers whose words do not depend on the white space around them. ``ids`` are little-endian
+    unsigned 32-bit integers; the digests cover them and the decoded text in UTF-8. No begin or end token
+    is added, and special strings inside a text become their own ids, which decode to them. NULL texts
+    count as empty. Every row comes back once, rows with NULL or repeated ids too; other columns are ignored.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(spec.value)
+    spec = read_spec(tokenizer_file)
+    if load_tokenizer(spec).decoder is not None:
+        raise ValueError("only tokenizers that decode to their pieces, separated by spaces, are supported")
+    shared = docs.sparkSession.sparkContext.broadcast((spec, shared_words(docs, spec, limit=limit)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spec, common = shared.value
+        tokenizer, known = load_tokenizer(spec), word_ids(spec, 4)
+        known.add(common)
         pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size(True))], object)
-        if tokenizer.decoder is not None:
-            raise ValueError("only tokenizers that decode to their pieces, separated by spaces, are supported")
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part, rows = batch.slice(start, 1000), []
-                for doc, packed, copies in zip(*(part.column(c).to_pylist() for c in ("doc_id", "ids", "copies"))):
-                    ids = unpack(packed)
-                    decoded = " ".join(pieces[ids])
-                    rows += [(doc, len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), packed)] * copies
-                columns = list(zip(*rows)) or [[]] * 5
-                types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
+            for start in range(0, batch.num_rows, 500):
+                part, rows = batch.slice(start, 500), []
+                for text in part.column("text"):
+                    packed = b"".join(map(known.__getitem__, (text.as_py() or "").encode().split()))
+                    ids = np.frombuffer(packed, "<u4")
+                    decoded = " ".join(pieces[ids].tolist())
+                    rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), packed))
+                types = [pa.int64(), pa.string(), pa.string(), pa.binary()]
+                columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)]
+                yield pa.record_batch([part.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids binary"
-    return encode_texts(docs, tokenizer_file, dictionary).mapInArrow(digest, schema)
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, schema)

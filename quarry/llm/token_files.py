@@ -8,8 +8,6 @@ of a Parquet folder, so that Spark's committer makes the write safe against lost
 
 from __future__ import annotations
 
-import json
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,11 +17,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.vocabulary import load_tokenizer, read_spec
+from quarry.llm.vocabulary import load_tokenizer, read_spec, word_ids
 
 BLOCK_TOKENS = 1 << 20
 _SAMPLE = 64  # a stored bit position for every so many documents
-_CACHE_WORDS = 1_500_000  # words whose ids a Python worker remembers at most
 _BLOCK = "shard int, block int, n_tokens bigint, width int, doc_ids array<bigint>, tokens binary, ends binary"
 
 
@@ -57,11 +54,6 @@ class EliasFano:
         bits = np.unpackbits(self.low[first // 8 : (first + self.low_bits + 7) // 8], bitorder="little")[first % 8 :][: self.low_bits]
         return ((at - i) << self.low_bits) | int((bits.astype(np.int64) << np.arange(self.low_bits)).sum())
 
-    def values(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) if self.n else np.zeros(0, np.int64)
-        low = np.unpackbits(self.low, bitorder="little")[: self.n * self.low_bits].reshape(self.n, self.low_bits)
-        return ((ones - np.arange(self.n)) << self.low_bits) | (low.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
-
     def to_bytes(self) -> bytes:
         head = np.array([self.n, self.low_bits, len(self.low), len(self.high)], "<u4")
         return b"".join(x.tobytes() for x in (head, self.low, self.high, self.samples))
@@ -73,54 +65,6 @@ class EliasFano:
         return cls(n, low_bits, np.frombuffer(data, np.uint8, low, 16), np.frombuffer(data, np.uint8, high, 16 + low), np.frombuffer(data[cut:], "<u4"))
 
 
-class WordIds(dict):
-    """Ids of white-space separated words as packed integers, found once and remembered up to a bound."""
-
-    def __init__(self, spec: str, width: int):
-        self.tokenizer, self.kind = load_tokenizer(spec), f"<u{width}"
-        self.pieces: dict[str, list[int]] = {}
-        self.pattern = _ascii_pattern(json.loads(spec))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _CACHE_WORDS:
-            self.clear()
-            self.pieces.clear()
-        text = word.decode()
-        if self.pattern and text.isascii() and text.isprintable() and "<|" not in text:
-            ids = [i for piece in self.pattern.findall(text.lower()) for i in self._piece(piece)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = packed = np.array(ids, self.kind).tobytes()
-        return packed
-
-    def _piece(self, piece: str) -> list[int]:
-        if piece not in self.pieces:
-            self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-        return self.pieces[piece]
-
-
-def _ascii_pattern(spec: dict) -> re.Pattern | None:
-    """The split pattern for visible ASCII, if the tokenizer lower-cases words and only then splits them by it."""
-    steps = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", [])]
-    splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
-    if steps != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in splits] != ["Split", "ByteLevel"] or splits[1]["use_regex"]:
-        return None
-    if splits[0]["behavior"] != "Removed" or not splits[0]["invert"] or any(not t["content"].startswith("<|") for t in spec["added_tokens"]):
-        return None
-    return re.compile(splits[0]["pattern"]["Regex"].replace(r"[\p{L}]", "[a-z]").replace(r"\p{L}", "a-z").replace(r"[\p{N}]", "[0-9]").replace(r"\p{N}", "0-9"))
-
-
-_words: dict[tuple[int, int], WordIds] = {}  # one per worker process, kept between tasks
-
-
-def _word_ids(spec: str, width: int) -> WordIds:
-    key = (hash(spec), width)
-    if key not in _words:
-        _words.clear()
-        _words[key] = WordIds(spec, width)
-    return _words[key]
-
-
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) into ``folder`` in ascending id order, ``end_id`` after each document.
 
@@ -134,7 +78,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
     shared = spark.sparkContext.broadcast(spec)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _word_ids(shared.value, width)
+        known = word_ids(shared.value, width)
         end = end_id.to_bytes(width, "little")
         shard, block, ids, parts, ends, held = TaskContext.get().partitionId(), 0, [], [], [], 0
         for batch in batches:
@@ -183,7 +127,8 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             start, width, doc_ids, tokens, ends = (batch.column(c)[i].as_py() for c in range(5))
             ids = np.frombuffer(tokens, f"<u{width}").astype("<u4")
-            cuts = np.concatenate([[0], EliasFano.from_bytes(ends).values()])
+            bounds = EliasFano.from_bytes(ends)
+            cuts = np.array([0, *map(bounds.select, range(bounds.n))])
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
             columns = [pa.array(doc_ids, pa.int64()), pa.array(start + cuts[:-1]), pa.array(np.diff(cuts)), pa.array(sums, pa.int64())]
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])

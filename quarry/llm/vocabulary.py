@@ -9,19 +9,24 @@ all rarer pieces stay in the table, for a shuffle join in which no key can be ho
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quarry.session import scratch_folder
 
 DICTIONARY_ROWS = 400_000  # about 60 MB in a Python worker
+_CACHE_WORDS = 1_500_000  # words whose ids a Python worker remembers at most
 _FLUSH_ROWS = 400_000  # distinct pieces a task counts before it hands them on
 
 # White space as the tokenizers' patterns see it, which is not quite Python's \s.
@@ -115,3 +120,59 @@ def frequent_part(table: DataFrame, limit: int = DICTIONARY_ROWS) -> tuple[DataF
     if least is None:
         return table.limit(0), table
     return table.where(F.col("n") >= least), table.where(F.col("n") < least)
+
+
+class WordIds(dict):
+    """Packed ids of words (UTF-8, without white space), each found when it is first asked for.
+
+    For tokenizers whose words do not depend on the white space around them. At most ``_CACHE_WORDS`` words are
+    remembered. Words in Latin letters are cut into the tokenizer's own pieces, which are shared by many
+    words, so that only new pieces are merged.
+    """
+
+    def __init__(self, spec: str, width: int):
+        self.tokenizer, self.kind = load_tokenizer(spec), {2: "H", 4: "I"}[width]
+        self.pieces: dict[str, bytes] = {}
+        self.pattern = _piece_pattern(json.loads(spec))
+        # Merges work on visible characters that stand for the bytes of a piece.
+        show = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.visible = {c: show(chr(c))[0][0] for c in range(0x80, 0x300)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _CACHE_WORDS:
+            self.clear()
+            self.pieces.clear()
+        text = word.decode()
+        low = text.lower()
+        if self.pattern and text.isprintable() and (text.isascii() or max(low) < "\u0300") and "<|" not in text:
+            packed = b"".join(map(self._piece, [low] if low.isalpha() else self.pattern.findall(low)))
+        else:
+            packed = array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = packed
+        return packed
+
+    def add(self, words: dict[bytes, list[int]]) -> None:
+        """Take over words whose ids are known."""
+        self.update((word, array(self.kind, ids).tobytes()) for word, ids in words.items() if word not in self)
+
+    def _piece(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            shown = piece if piece.isascii() else piece.translate(self.visible)
+            self.pieces[piece] = array(self.kind, [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
+        return self.pieces[piece]
+
+
+def _piece_pattern(spec: dict) -> regex.Pattern | None:
+    """The pattern of a tokenizer's pieces, if it lower-cases words and only then splits them by one."""
+    steps = [x["type"] for x in (spec.get("normalizer") or {}).get("normalizers", [])]
+    splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    if steps != ["NFC", "Replace", "Lowercase"] or [x["type"] for x in splits] != ["Split", "ByteLevel"] or splits[1]["use_regex"]:
+        return None
+    if splits[0]["behavior"] != "Removed" or not splits[0]["invert"] or any(not t["content"].startswith("<|") for t in spec["added_tokens"]):
+        return None
+    return regex.compile(splits[0]["pattern"]["Regex"])
+
+
+@functools.lru_cache(maxsize=1)  # kept between the tasks of a worker process
+def word_ids(spec: str, width: int) -> WordIds:
+    return WordIds(spec, width)
