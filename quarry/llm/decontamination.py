@@ -68,4 +68,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, threshold: float = 0.8
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; others of the same or no id stay."""
     leaks = _leaks(docs, items, threshold, size).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
-    return docs.join(leaks, F.expr("doc_id <=> _id and xxhash64(text) = _mark"), "left_anti")
+    return docs.alias("d").join(leaks.alias("l"), F.expr("d.doc_id <=> l._id and xxhash64(d.text) = l._mark"), "left_anti")

@@ -82,7 +82,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
         F.bit_or(F.expr("shiftleft(1L, line % 64)")).alias("bits"), F.count("*").alias("n"))
     masks = words.groupBy(*_DOC).agg(F.map_from_entries(F.collect_list(F.struct("at", "bits"))).alias("words"), F.max("at").alias("last"), F.sum("n").alias("_n")).select(
         *_DOC, "_n", F.transform(F.sequence(F.lit(0), "last"), lambda i: F.coalesce(F.try_element_at("words", i), F.lit(0).cast("bigint"))).alias("_gone"))
-    marked = docs.drop("n_removed_lines").withColumn("_text_mark", F.xxhash64("text"))
-    kept = marked.join(masks, F.expr("doc_id <=> _id and _text_mark = _mark"), "left")
-    text = F.when(F.col("_n").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_gone")))
-    return kept.withColumn("text", text).select(*marked.drop("_text_mark").columns, F.coalesce("_n", F.lit(0)).cast("bigint").alias("n_removed_lines"))
+    kept = docs.alias("d").join(masks.alias("m"), F.expr("d.doc_id <=> m._id and xxhash64(d.text) = m._mark"), "left")
+    text = F.when(F.col("m._n").isNull(), F.col("d.text")).otherwise(_without(F.col("d.text"), F.col("m._gone")))
+    columns = [text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c != "n_removed_lines"]
+    return kept.select(*columns, F.coalesce("m._n", F.lit(0)).cast("bigint").alias("n_removed_lines"))

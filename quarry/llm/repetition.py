@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 WINDOW = 8  # words in the shortest passage that counts as repeated
 SYMBOLS = "#*$%&|<>"
@@ -124,7 +125,7 @@ def judge_repetition(docs: DataFrame, max_fraction: float = 0.3, max_longest: in
                 counts = _measure([t or "" for t in part.column("text").to_pylist()])
                 yield pa.record_batch([*part.columns, *(pa.array(c, pa.int64()) for c in counts)], [*part.schema.names, *_COUNTS])
 
-    measured = held.mapInArrow(measure, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in held.schema] + [f"{c} bigint" for c in _COUNTS]))
+    measured = held.mapInArrow(measure, StructType([*held.schema.fields, *(StructField(c, LongType()) for c in _COUNTS)]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     within = (F.col("n_repeat_words") <= max_fraction * F.col("n_words")) & (F.col("longest_repeat") <= max_longest)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & within)

@@ -164,12 +164,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row of each component: that of the smallest id (NULL last)."""
-    marked = add_fingerprint(docs, shingle, "fingerprint").withColumn("_mark", F.xxhash64("text"))
+    marked = add_fingerprint(docs.select("doc_id", "text"), shingle).withColumn("_mark", F.xxhash64("text"))
     folder = scratch_folder(docs.sparkSession, "simhash")
     marked.select("doc_id", "fingerprint", "_mark").write.parquet(folder)
     keys = docs.sparkSession.read.parquet(folder)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint", "_mark")).alias("first")
     folded = keys.groupBy("fingerprint").agg(first).join(group_fingerprints(keys, distance), "fingerprint")
     kept = folded.groupBy("component").agg(F.min("first").alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k._mark").alias("_text"))
-    same = docs.withColumn("_mark", F.xxhash64("text")).join(kept, F.expr("doc_id <=> _id and _mark = _text"))
-    return same.dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    same = docs.alias("d").join(kept.alias("k"), F.expr("d.doc_id <=> k._id and xxhash64(d.text) = k._text"))
+    rows = same.select(F.struct(*(F.col(f"d.`{c}`") for c in docs.columns)).alias("row"), "k._id", "k._text")
+    return rows.dropDuplicates(["_id", "_text"]).select("row.*")
