@@ -15,24 +15,36 @@ from quarry.session import scratch_folder
 from quarry.sources.tables import read_table
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns beside ``doc_id`` and ``text`` as one, so that none is taken for an operator's own."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias(""), *others).alias("others"))
+
+
+def _unbundled(found: DataFrame, docs: DataFrame) -> DataFrame:
+    return found.select("doc_id", "text", "others.*").select(*(f"`{c}`" for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short documents and those that mostly repeat themselves."""
-    return repetition.judge_repetition(docs).where("kept").select(*docs.columns)
+    """Drop short documents, NULL and empty texts among them, and those that mostly repeat themselves."""
+    return _unbundled(repetition.judge_repetition(_bundled(docs)).where("kept"), docs)
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Delete later copies of repeated line runs; ``n_chars``, if there, follows the text."""
+    cleaned = _unbundled(line_dedup.drop_repeated_lines(_bundled(docs)), docs)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group: that of the smallest id, one of equal rows."""
     return simhash.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; others of the same or no id stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -51,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+    """Apply all stages to the ``documents`` table (``doc_id``, ``text`` and any others). An empty table gives no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         folder = scratch_folder(spark, "corpus-stage")
