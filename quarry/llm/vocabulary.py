@@ -26,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from quarry.session import scratch_folder
 
 DICTIONARY_ROWS = 400_000  # about 60 MB in a Python worker
-_CACHE_WORDS = 1_500_000  # words whose ids a Python worker remembers at most
+_CACHE_WORDS = 600_000  # words whose ids a Python worker remembers at most; about 200 MB
 _FLUSH_ROWS = 400_000  # distinct pieces a task counts before it hands them on
 
 # White space as the tokenizers' patterns see it, which is not quite Python's \s.
