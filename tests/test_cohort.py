@@ -208,3 +208,39 @@ def test_number_rows_is_gap_free_under_any_partitioning(spark):
     out = number_rows(df, [F.col("k"), F.col("v")], "pos").select("k", "v", "pos").toPandas()
     expected = out.sort_values(["k", "v"])["pos"].to_numpy()
     assert (expected == np.arange(1, 5001)).all()
+
+
+def test_mean_response_and_band_match_numpy(spark, data_root, cohort_pd):
+    data = f"{data_root}/odd"
+    rows = {(r["factor"], r["value"]): r for r in C.severity_by_factor_value(spark, data).collect()}
+    held = cohort_pd.dropna(subset=["Smoking", "Target_Severity_Score"]).groupby("Smoking")["Target_Severity_Score"]
+    for value, scores in held:
+        got = rows["Smoking", value]
+        half = t_quantile(0.975, len(scores) - 1) * scores.std() / math.sqrt(len(scores))
+        assert got["n"] == len(scores)
+        assert (got["mean"], got["ci_low"], got["ci_high"]) == pytest.approx((scores.mean(), scores.mean() - half, scores.mean() + half))
+    both = cohort_pd.dropna(subset=["Treatment_Cost_USD", "Survival_Years"])
+    x, y, n = both["Treatment_Cost_USD"], both["Survival_Years"], len(both)
+    slope, start = np.polyfit(x, y, 1)
+    spread = math.sqrt(((y - start - slope * x) ** 2).sum() / (n - 2))
+    band = C.cost_survival_band(spark, data).collect()
+    assert (min(r["x"] for r in band), max(r["x"] for r in band)) == pytest.approx((x.min(), x.max()))
+    for r in band:
+        half = t_quantile(0.975, n - 2) * spread * math.sqrt(1 / n + (r["x"] - x.mean()) ** 2 / ((x - x.mean()) ** 2).sum())
+        fitted = start + slope * r["x"]
+        assert (r["fitted"], r["lower"], r["upper"]) == pytest.approx((fitted, fitted - half, fitted + half))
+
+
+def test_profile_and_correlates_match_pandas(spark, data_root, cohort_pd):
+    data = f"{data_root}/odd"
+    profile = {r["column_name"]: r for r in C.cohort_profile(spark, data).collect()}
+    assert set(profile) == set(cohort_pd.columns)
+    for name, row in profile.items():
+        assert list(row.asDict().values())[-2:] == [cohort_pd[name].notna().sum(), cohort_pd[name].isna().sum()]
+    ranked = sorted(C.severity_correlates(spark, data).collect(), key=lambda r: r["position"])
+    assert [r["position"] for r in ranked] == list(range(1, len(ranked) + 1))
+    assert [r["r"] for r in ranked] == sorted((r["r"] for r in ranked), reverse=True)
+    found = {r["variable"]: r["r"] for r in ranked}
+    codes = cohort_pd["Cancer_Stage"].map({v: i for i, v in enumerate(sorted(cohort_pd["Cancer_Stage"].unique()))})
+    assert found["Smoking"] == pytest.approx(cohort_pd["Smoking"].corr(cohort_pd["Target_Severity_Score"]))
+    assert found["Cancer_Stage"] == pytest.approx(codes.corr(cohort_pd["Target_Severity_Score"]))
