@@ -1,4 +1,4 @@
-"""Stock over time: daily closing stock and the lead time of reorders.
+"""Stock over time: daily closing stock, the lead time of reorders, and when to reorder next.
 
 Both sum or pick per product and day first. What is then ordered in time has at most one row for
 each calendar day of a product, however busy the product is.
@@ -59,6 +59,31 @@ def reorder_lead_time(reorders: DataFrame, shipments: DataFrame, suppliers: Data
         "supplier_id", "supplier_name", "reorders", F.col("q")[1].alias("median_days"), (F.col("q")[2] - F.col("q")[0]).alias("iqr_days"))
 
 
+def reorder_deadlines(products: DataFrame, entries: DataFrame, reorders: DataFrame, lead_times: DataFrame, months: int = 3) -> DataFrame:
+    """Days within which each product must be reordered: how long its stock and open reorders last at the
+    pace of its sales in the ledger's last ``months`` months, less its supplier's median lead time.
+
+    ``lead_times`` is the result of ``reorder_lead_time``. A product that sold nothing, or whose supplier has
+    no lead time, has no deadline; a negative one is overdue.
+    """
+    # Read first, so that the dates reach the ledger's scan as literals.
+    start, end = entries.select(F.max("entry_date").alias("end")).select(F.add_months("end", -months), "end").first()
+    recent = entries.where(F.col("entry_date").between(F.lit(start), F.lit(end)) & (F.col("change_type") == "Sale"))
+    sold = recent.groupBy("product_id").agg(F.sum(F.abs("change_quantity")).alias("units_sold"))
+    awaited = reorders.where(F.upper(F.trim("status")).isin("ORDERED", "PENDING")).groupBy("product_id").agg(
+        F.sum("reorder_quantity").alias("on_order"))
+    amount = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    known = products.join(sold, "product_id", "left").join(awaited, "product_id", "left").join(
+        lead_times.select("supplier_id", F.col("median_days").alias("lead_days")), "supplier_id", "left").select(
+        "product_id", "product_name", "supplier_id", "stock_quantity", amount("units_sold"), amount("on_order"), "lead_days")
+    days = (end - start).days + 1 if end else 0
+    lasts = F.expr(f"greatest((stock_quantity + on_order) * {days} div nullif(units_sold, 0), 0L)")
+    left = F.when(F.col("units_sold") > 0, lasts)
+    return known.withColumn("days_left", left).select(
+        "product_id", "product_name", "supplier_id", "units_sold", "on_order", "days_left", "lead_days",
+        (F.col("days_left") - F.col("lead_days")).alias("order_within_days"))
+
+
 # ---- jobs over a folder of tables -----------------------------------------------------------
 
 def stock_level_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +92,8 @@ def stock_level_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_lead_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorder_lead_time(*(read_table(spark, data_dir, t) for t in ("reorders", "shipments", "suppliers")))
+
+
+def reorder_deadlines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    products, entries, reorders = (read_table(spark, data_dir, t) for t in ("products", "stock_entries", "reorders"))
+    return reorder_deadlines(products, entries, reorders, reorder_lead_time_job(spark, data_dir))

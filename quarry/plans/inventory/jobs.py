@@ -33,6 +33,7 @@ lookup_lists = R.lookup_lists_job
 stock_balance_check = R.stock_balance_check_job
 stock_level_history = H.stock_level_history_job
 reorder_lead_time = H.reorder_lead_time_job
+reorder_deadlines = H.reorder_deadlines_job
 inventory_constraints = W.inventory_constraints_job
 
 

@@ -132,3 +132,19 @@ SELECT d.supplier_id, any_value(p.supplier_name) AS supplier_name, count(*) AS r
        quantile_cont(days, 0.75) - quantile_cont(days, 0.25) AS iqr_days
 FROM days d LEFT JOIN suppliers p USING (supplier_id) GROUP BY d.supplier_id
 """
+
+REORDER_DEADLINES = f"""
+WITH lead AS ({REORDER_LEAD_TIME}),
+span AS (SELECT CAST(max(entry_date) - INTERVAL 3 MONTH AS DATE) AS first_day, max(entry_date) AS last_day FROM stock_entries),
+figures AS (
+  SELECT p.product_id, p.product_name, p.supplier_id, p.stock_quantity, last_day - first_day + 1 AS days,
+         (SELECT CAST(coalesce(sum(abs(e.change_quantity)), 0) AS BIGINT) FROM stock_entries e
+          WHERE e.product_id = p.product_id AND e.change_type = 'Sale' AND e.entry_date >= first_day) AS units_sold,
+         (SELECT CAST(coalesce(sum(r.reorder_quantity), 0) AS BIGINT) FROM reorders r
+          WHERE r.product_id = p.product_id AND lower(trim(r.status)) IN ('ordered', 'pending')) AS on_order,
+         (SELECT median_days FROM lead l WHERE l.supplier_id = p.supplier_id) AS lead_days
+  FROM products p, span),
+lasting AS (SELECT *, CASE WHEN units_sold > 0 THEN greatest((stock_quantity + on_order) * days // units_sold, 0) END AS days_left FROM figures)
+SELECT product_id, product_name, supplier_id, units_sold, on_order, days_left, lead_days, days_left - lead_days AS order_within_days
+FROM lasting
+"""

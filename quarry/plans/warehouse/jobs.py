@@ -14,11 +14,13 @@ from quarry.operators import quality as Q
 from quarry.operators.aggregate import numeric_summary, range_histogram
 from quarry.operators.ranking import interpolated_quantiles
 from quarry.operators.relational import sample_rows
+from quarry.plans.warehouse import customers as C
 from quarry.plans.warehouse import gold as G
 from quarry.plans.warehouse import insights as I
 from quarry.plans.warehouse import layers as L
 from quarry.plans.warehouse import reports as R
 from quarry.plans.warehouse import silver as S
+from quarry.plans.warehouse.forecast import sales_forecast as forecast_sales
 from quarry.session import scratch_folder
 from quarry.sources.files import full_refresh
 from quarry.sources.tables import read_table
@@ -147,6 +149,24 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     return I.customer_segments(fact, dim_c, as_of)
 
 
+def customer_360(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF.date()) -> DataFrame:
+    fact, dim_p, dim_c = _star(spark, data_dir)
+    return C.customer_360(fact, dim_c, dim_p, as_of)
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.customer_history(_raw(spark, data_dir, "crm_cust_info"))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.customer_retention(silver_sales(spark, data_dir))
+
+
+def sales_forecast(spark: SparkSession, data_dir: str, year: int = AS_OF.year) -> DataFrame:
+    fact, dim_p, _ = _star(spark, data_dir)
+    return forecast_sales(fact, dim_p, year)
+
+
 # ---- checks -------------------------------------------------------------------------------
 
 def customer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

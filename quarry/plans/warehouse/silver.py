@@ -8,6 +8,7 @@ validity end dates).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +49,8 @@ def _as_date(as_of: dt.date | dt.datetime) -> dt.date:
     return as_of.date() if isinstance(as_of, dt.datetime) else as_of
 
 
-def newest_customer_rows(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL ``cst_id``: the latest ``cst_create_date`` (NULL dates lose), ties to the
+def newest_customer_rows(raw: DataFrame, per: Sequence[str] = ("cst_id",)) -> DataFrame:
+    """One row per non-NULL ``cst_id`` (or combination of ``per``): the latest ``cst_create_date`` (NULL dates lose), ties to the
     row whose raw names and codes sort first (binary, NULLs first).
 
     Expressed as ``min(struct(...))`` per id instead of a ranking window: the aggregate combines
@@ -67,7 +68,7 @@ def newest_customer_rows(raw: DataFrame) -> DataFrame:
             F.col("cst_create_date").alias("k6"),
         )
     ).alias("r")
-    best = raw.where(F.col("cst_id").isNotNull()).groupBy("cst_id").agg(pick)
+    best = raw.where(F.col("cst_id").isNotNull()).groupBy(*per).agg(pick)
     return best.select(
         "cst_id",
         F.col("r.k5").alias("cst_key"),
@@ -79,9 +80,9 @@ def newest_customer_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_customers(raw: DataFrame) -> DataFrame:
-    """Newest row per customer id, names trimmed, marital status and gender codes decoded."""
-    newest = newest_customer_rows(raw)
+def silver_customers(raw: DataFrame, per: Sequence[str] = ("cst_id",)) -> DataFrame:
+    """Newest row per customer id (or combination of ``per``), names trimmed, marital status and gender codes decoded."""
+    newest = newest_customer_rows(raw, per)
     return newest.select(
         "cst_id",
         "cst_key",

@@ -308,3 +308,48 @@ SELECT CASE WHEN sales IS NOT NULL THEN 1 + (sales > s[1])::INT + (sales > s[2])
        count(*) AS customers, CAST(sum(sales) AS BIGINT) AS total_sales
 FROM measures, quartiles GROUP BY 1, 2, 3
 """
+
+CUSTOMER_360 = f"""
+WITH {_GOLD},
+lines AS (SELECT f.*, p.category FROM g_fact f LEFT JOIN g_products p ON f.product_key = p.product_key WHERE f.customer_key IS NOT NULL),
+totals AS (SELECT customer_key, count(DISTINCT order_number) AS orders, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+                  min(order_date) AS first_order, max(order_date) AS last_order FROM lines GROUP BY 1),
+top AS (SELECT customer_key, category,
+               row_number() OVER (PARTITION BY customer_key ORDER BY coalesce(sum(sales_amount), 0) DESC, category) AS place
+        FROM lines WHERE category IS NOT NULL GROUP BY 1, 2)
+SELECT c.customer_key, c.customer_id, c.first_name, c.last_name, c.country, c.gender, c.marital_status,
+       date_part('year', age(DATE '2026-01-01', c.birthdate)) AS age, coalesce(t.orders, 0) AS orders, t.total_sales,
+       t.first_order, t.last_order, top.category AS top_category
+FROM g_customers c LEFT JOIN totals t ON t.customer_key = c.customer_key
+                   LEFT JOIN top ON top.customer_key = c.customer_key AND top.place = 1
+"""
+
+CUSTOMER_HISTORY = """
+WITH rows AS (
+  SELECT *, coalesce(cst_create_date, DATE '0001-01-01') AS day, row_number() OVER (
+      PARTITION BY cst_id, cst_create_date
+      ORDER BY cst_firstname NULLS FIRST, cst_lastname NULLS FIRST, cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS place
+  FROM crm_cust_info WHERE cst_id IS NOT NULL),
+clean AS (
+  SELECT cst_id, day, cst_create_date, {
+           'first': trim(cst_firstname), 'last': trim(cst_lastname),
+           'status': CASE upper(trim(cst_marital_status)) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END,
+           'gender': CASE upper(trim(cst_gndr)) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'n/a' END} AS profile
+  FROM rows WHERE place = 1),
+starts AS (SELECT c.* FROM clean c WHERE (
+    SELECT b.profile FROM clean b WHERE b.cst_id = c.cst_id AND b.day < c.day ORDER BY b.day DESC LIMIT 1) IS DISTINCT FROM c.profile)
+SELECT cst_id, profile.first, profile.last, profile.status, profile.gender, cst_create_date AS valid_from,
+       (SELECT min(n.day) - 1 FROM starts n WHERE n.cst_id = s.cst_id AND n.day > s.day) AS valid_to
+FROM starts s
+"""
+
+CUSTOMER_RETENTION = f"""
+WITH lines AS (SELECT sls_cust_id AS customer, date_trunc('month', sls_order_dt) AS month, sls_sales FROM ({SILVER_SALES})
+               WHERE sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL),
+cohorts AS (SELECT customer, min(month) AS cohort FROM lines GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS customers FROM cohorts GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, date_diff('month', cohort, month) AS months_later, any_value(customers) AS cohort_customers,
+       count(DISTINCT customer) AS active_customers, count(DISTINCT customer) / any_value(customers) AS retention,
+       CAST(sum(sls_sales) AS BIGINT) AS total_sales
+FROM lines JOIN cohorts USING (customer) JOIN sizes USING (cohort) GROUP BY cohort, month
+"""

@@ -35,6 +35,7 @@ PAIRS = [
     ("stock_balance_check", SQL.STOCK_BALANCE_CHECK),
     ("stock_level_history", SQL.STOCK_LEVEL_HISTORY),
     ("reorder_lead_time", SQL.REORDER_LEAD_TIME),
+    ("reorder_deadlines", SQL.REORDER_DEADLINES),
 ]
 
 
