@@ -47,16 +47,34 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start:
     return numbered.withColumn(name, F.col("_nr_off") + local + F.lit(start)).drop("_nr_pos", "_nr_part", "_nr_n", "_nr_off")
 
 
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """As many buckets as a shuffle has partitions, and at least 64."""
+    return buckets or max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _bounds(value: str, buckets: int) -> Column:
+    """Ascending values that split the distinct ones into about equal buckets."""
+    return F.percentile_approx(value, [i / buckets for i in range(1, buckets)], max(10_000, 20 * buckets))
+
+
+def _bounds_below(bounds: Column, value: str, buckets: int) -> Column:
+    """How many of fewer than ``buckets`` ascending ``bounds`` lie below the value, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(buckets.bit_length()))])
+    # Past the last bound the comparison is NULL, so the step isn't taken.
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) < F.col(value), n + step).otherwise(n))
+
+
 def rank_table(
     df: DataFrame,
     value: str,
     by: Sequence[str] = (),
-    buckets: int = 64,
-    accuracy: int = 10000,
+    buckets: int | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Distinct non-NULL values of ``value`` per ``by`` group, with exact tie counts.
 
+    They are ranked in ``buckets`` tasks, by default as many as a shuffle has partitions.
+
     With ``weight``, each input row stands for that many rows (input already folded to counts).
 
     Columns: ``by...``, ``value``, ``n_value`` (rows holding the value), ``rows_before`` (rows in
@@ -65,16 +83,16 @@ def rank_table(
     """
     by = list(by)
     if not by:
-        return _rank_table_whole(df, value, buckets, accuracy, weight)
+        return _rank_table_whole(df, value, buckets, weight)[0]
+    buckets = _bucket_count(df, buckets)
     rows = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(rows.cast("bigint").alias("n_value"))
-    probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*by).agg(
-        F.percentile_approx(value, probs, accuracy).alias("_qbounds"),
+        _bounds(value, buckets).alias("_qbounds"),
         F.sum("n_value").alias("group_rows"),
     )
     # Bounded by (groups x buckets): safe to broadcast.
-    bucket = F.size(F.filter("_qbounds", lambda b: b < F.col(value)))
+    bucket = _bounds_below(F.col("_qbounds"), value, buckets)
     bucketed = counts.join(F.broadcast(bounds), by, "inner").withColumn("_qbucket", bucket).drop("_qbounds")
     totals = bucketed.groupBy(*by, "_qbucket").agg(F.sum("n_value").alias("_qbucket_rows"))
     running = Window.partitionBy(*by).orderBy("_qbucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,24 +104,15 @@ def rank_table(
     return ranked.select(*by, value, "n_value", "rows_before", F.col("group_rows").cast("bigint").alias("group_rows"))
 
 
-def _rank_table_whole(df: DataFrame, value: str, buckets: int, accuracy: int, weight: str | None) -> DataFrame:
-    return _rank_table_whole_with_total(df, value, buckets, accuracy, weight)[0]
-
-
-def _rank_table_whole_with_total(
-    df: DataFrame, value: str, buckets: int, accuracy: int, weight: str | None
-) -> tuple[DataFrame, int]:
-    """``rank_table`` without groups: the bucket bounds and the row total are one small
+def _rank_table_whole(df: DataFrame, value: str, buckets: int | None, weight: str | None) -> tuple[DataFrame, int]:
+    """``rank_table`` without groups, and its row total. Total and bucket bounds are one small
     aggregate, applied as literals, so no join against a one-row table is needed."""
+    buckets = _bucket_count(df, buckets)
     rows = F.sum(weight) if weight else F.count(F.lit(1))
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(rows.cast("bigint").alias("n_value"))
-    probs = [i / buckets for i in range(1, buckets)]
-    stats = counts.agg(F.percentile_approx(value, probs, accuracy).alias("b"), F.sum("n_value").alias("n")).first()
-    bounds, total = sorted(set(stats["b"] or [])), int(stats["n"] or 0)
-    # Bucket = number of bounds below the value, as plain comparisons (code-generated).
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(value) > F.lit(b), F.lit(1)).otherwise(F.lit(0))
+    stats = counts.agg(_bounds(value, buckets).alias("b"), F.sum("n_value").alias("n")).first()
+    bounds, total = stats["b"] or [], int(stats["n"] or 0)
+    bucket = _bounds_below(F.array(*map(F.lit, bounds)), value, buckets) if bounds else F.lit(0)
     bucketed = counts.withColumn("_qbucket", bucket)
     totals = bucketed.groupBy("_qbucket").agg(F.sum("n_value").alias("_qbucket_rows"))
     # At most ``buckets`` rows: the running sum over them is tiny.
@@ -153,7 +162,7 @@ def order_statistics(rank_rows: DataFrame, value: str, positions: DataFrame, by:
 def _whole_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
     """Ungrouped quantiles: the needed order positions are known literals once the row total is,
     so the distinct-value table is filtered to the values covering them (a handful of rows)."""
-    ranks, n = _rank_table_whole_with_total(df, value, 64, 10000, None)
+    ranks, n = _rank_table_whole(df, value, None, None)
     spark = df.sparkSession
     if n == 0:
         return spark.createDataFrame([], "q double, quantile double")

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import exists_join
 from quarry.operators.quality import violation_rows
 from quarry.operators.relational import extract_entity, in_month
 
@@ -101,7 +102,7 @@ def table_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             rules.append(("allowed", col, ~F.lower(col).isin([v.lower() for v in values])))
         parts.append(violation_rows(df, F.col(key), name, rules))
         repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-        parts.append(df.join(repeated, key, "left_semi").select(
+        parts.append(exists_join(df, repeated, [key]).select(
             F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
             F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name")))
     for child, col, parent, pcol in REFERENCES:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import quality as Q
 from quarry.operators.aggregate import numeric_summary, range_histogram
 from quarry.operators.ranking import interpolated_quantiles
-from quarry.operators.relational import sample_rows
+from quarry.operators.relational import first_rows, sample_rows
 from quarry.plans.warehouse import customers as C
 from quarry.plans.warehouse import gold as G
 from quarry.plans.warehouse import insights as I
@@ -126,6 +126,11 @@ def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sales_by_product(silver_sales(spark, data_dir), dim_products(spark, data_dir), customers)
 
 
+def best_selling_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the largest sales, on a tie those with the smaller key."""
+    return first_rows(sales_by_product(spark, data_dir).where("product_key IS NOT NULL"), n, [F.desc_nulls_last("total_sales"), F.col("product_key")])
+
+
 def monthly_category_sales(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 6) -> DataFrame:
     # The raw number of a date lets the scan skip other months.
     first = (year * 100 + month) * 100
@@ -173,6 +178,12 @@ def customer_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_key(_raw(spark, data_dir, "crm_cust_info"), ["cst_id"]).select("cst_id", F.col("row_count").cast("bigint"))
 
 
+def customer_number_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer rows whose customer number is not two letters and a whole number."""
+    numbered = _raw(spark, data_dir, "crm_cust_info").select("cst_id", "cst_key", F.substring("cst_key", 3, 100).alias("digits"))
+    return Q.check_cast_roundtrip(numbered, "digits", "bigint").select("cst_id", "cst_key")
+
+
 def invalid_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_int_dates(_raw(spark, data_dir, "crm_sales_details"), "sls_order_dt")
 

@@ -353,3 +353,11 @@ SELECT CAST(cohort AS DATE) AS cohort_month, date_diff('month', cohort, month) A
        CAST(sum(sls_sales) AS BIGINT) AS total_sales
 FROM lines JOIN cohorts USING (customer) JOIN sizes USING (cohort) GROUP BY cohort, month
 """
+
+BEST_SELLING_PRODUCTS = f"""
+SELECT * FROM ({SALES_BY_PRODUCT}) WHERE product_key IS NOT NULL ORDER BY total_sales DESC NULLS LAST, product_key LIMIT 10
+"""
+
+CUSTOMER_NUMBER_VIOLATIONS = """
+SELECT cst_id, cst_key FROM crm_cust_info WHERE NOT regexp_full_match(trim(substr(cst_key, 3)), '[+-]?[0-9]+')
+"""

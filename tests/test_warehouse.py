@@ -48,6 +48,8 @@ PAIRS = [
     ("product_lifecycle", SQL.PRODUCT_LIFECYCLE),
     ("products_bought_together", SQL.PRODUCTS_BOUGHT_TOGETHER),
     ("customer_segments", SQL.CUSTOMER_SEGMENTS),
+    ("best_selling_products", SQL.BEST_SELLING_PRODUCTS),
+    ("customer_number_violations", SQL.CUSTOMER_NUMBER_VIOLATIONS),
     ("customer_360", SQL.CUSTOMER_360),
     ("customer_history", SQL.CUSTOMER_HISTORY),
     ("customer_retention", SQL.CUSTOMER_RETENTION),
