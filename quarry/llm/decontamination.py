@@ -2,8 +2,9 @@
 
 Items are partitioned by size. Each size class keeps the smallest shingle hashes of an item, a few more than
 a document at the threshold may lack, so that every contaminated document holds at least one of them; a
-document's own length does not matter, as it would for signatures compared as a whole. Documents that hold
-one are verified by exact shingle containment.
+document's own length does not matter, as it would for signatures compared as a whole. Hashes that many items
+share come last, so a common opening does not bring every item to every document. Each document that holds a
+kept hash is a candidate for that item alone, and is verified by exact shingle containment.
 """
 
 from __future__ import annotations
@@ -38,19 +39,23 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: float, size: int) -> Da
     shingles = spark.read.parquet(folder)
     # A size class holds items of 2**c to 2**(c+1) - 1 shingles.
     upper = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1
-    sample = F.slice("hashes", 1, (F.ceil((1 - threshold) * upper) + 1).cast("int"))
-    hashed = listed.select("item_id", "item_mark", F.array_sort(_shingles(F.col("words"), size, F.xxhash64)).alias("hashes")).withColumn("n", F.size("hashes")).where("n > 0")
+    kept = (F.ceil((1 - threshold) * upper) + 1).cast("int")
+    hashes = listed.select("item_id", "item_mark", F.explode(_shingles(F.col("words"), size, F.xxhash64)).alias("hash")).distinct()
+    held_by = hashes.groupBy("hash").agg(F.count("*").alias("items"))
+    ranked = hashes.join(held_by, "hash").groupBy("item_id", "item_mark").agg(F.array_sort(F.collect_list(F.struct("items", "hash"))).alias("ranked"))
     folder = scratch_folder(spark, "benchmark-sketch")
-    hashed.select(F.explode(sample).alias("hash")).distinct().write.parquet(folder)
+    ranked.withColumn("n", F.size("ranked")).select("item_id", "item_mark", F.explode(F.slice("ranked.hash", 1, kept)).alias("hash")).write.parquet(folder)
     sketch = spark.read.parquet(folder)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
     probes = keyed.select("doc_id", "mark", _words(F.col("text")).alias("words")).select("doc_id", "mark", F.explode(_shingles(F.col("words"), size, F.xxhash64)).alias("hash"))
     folder = scratch_folder(spark, "contamination-candidates")
-    probes.join(sketch, "hash").select("doc_id", "mark").distinct().write.parquet(folder)
-    candidates = spark.read.parquet(folder).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
-    suspects = keyed.join(candidates, F.expr("doc_id <=> _id and mark = _mark"), "left_semi").select("doc_id", "mark", _words(F.col("text")).alias("words"))
-    held = suspects.select("doc_id", "mark", F.explode(_shingles(F.col("words"), size, _join_words)).alias("shingle"))
-    matched = held.join(shingles, "shingle").groupBy("doc_id", "mark", "item_id", "item_mark", "n").agg(F.count_distinct("shingle").alias("found"))
+    probes.join(sketch, "hash").select("doc_id", "mark", "item_id", "item_mark").distinct().write.parquet(folder)
+    candidates = spark.read.parquet(folder)
+    suspects = keyed.alias("d").join(candidates.alias("c"), F.expr("d.doc_id <=> c.doc_id and d.mark = c.mark"), "left_semi")
+    held = suspects.select("doc_id", "mark", _words(F.col("text")).alias("words")).select("doc_id", "mark", F.explode(_shingles(F.col("words"), size, _join_words)).alias("shingle"))
+    wanted = candidates.alias("c").join(shingles.alias("s"), F.expr("c.item_id <=> s.item_id and c.item_mark = s.item_mark")).select("c.*", "n", "shingle")
+    matched = wanted.alias("w").join(held.distinct().alias("h"), F.expr("w.doc_id <=> h.doc_id and w.mark = h.mark and w.shingle = h.shingle")).groupBy(
+        "w.doc_id", "w.mark", "w.item_id", "w.item_mark", "w.n").agg(F.count("*").alias("found"))
     share = F.col("found") / F.col("n")
     return matched.where(share >= threshold).select("doc_id", "mark", "item_id", share.alias("containment"))
 
