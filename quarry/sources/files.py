@@ -68,7 +68,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 def counted_write(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> int:
     """Write ``df`` and return its row count, observed during the write (no second pass)."""
     obs = Observation("rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt).save(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(fmt).options(compression="zstd").save(path)
     return int(obs.get["rows"])
 
 

@@ -69,3 +69,8 @@ def test_bronze_load_from_csv_and_stop_at_first_failure(spark, sf0001):
     assert all(written.values())
     with pytest.raises(Exception):
         spark.read.parquet(f"{again}/erp_cust_az12").count()
+
+
+def test_tables_are_written_with_zstd(spark, tmp_path):
+    assert full_refresh(spark.range(5), f"{tmp_path}/t") == 5
+    assert all(p.name.endswith(".zstd.parquet") for p in (tmp_path / "t").glob("*.parquet"))
