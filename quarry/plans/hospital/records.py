@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import exists_join
 from quarry.operators.quality import violation_rows
 from quarry.operators.relational import extract_entity, in_month
 
@@ -101,10 +100,11 @@ def table_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             col, values = ALLOWED[name]
             rules.append(("allowed", col, ~F.lower(col).isin([v.lower() for v in values])))
         parts.append(violation_rows(df, F.col(key), name, rules))
-        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
-        parts.append(exists_join(df, repeated, [key]).select(
+        # Every row of a repeated key is reported; the rows themselves need not be shuffled for it.
+        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        parts.append(repeated.select(
             F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("row_id"),
-            F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name")))
+            F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name"), F.explode(F.sequence(F.lit(1), "_n"))).drop("col"))
     for child, col, parent, pcol in REFERENCES:
         df = tables[child]
         keys = tables[parent].select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()

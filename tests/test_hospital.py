@@ -86,3 +86,12 @@ def test_sheet_split_types_and_flags_defects(spark):
     assert a["appointment_time"] == dt.datetime(2024, 2, 1, 9, 5) and tables["appointments"].count() == 1
     rules = {(r["table_name"], r["rule"], r["column_name"]) for r in H.table_violations(tables).collect()}
     assert ("patients", "allowed", "gender") in rules
+
+
+def test_every_row_of_a_repeated_key_is_reported_without_shuffling_the_rows(spark):
+    tables = {name: spark.createDataFrame([], ", ".join(f"{c} {'string' if k in ('string', 'day_first_date') else 'timestamp_ntz' if k == 'day_first_timestamp' else k}"
+                                                        for c, k in columns.values())) for name, (_, _, columns) in H.ENTITIES.items()}
+    tables["departments"] = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e"), (None, "f")], "department_id bigint, name string")
+    found = H.table_violations(tables)
+    assert sorted(r["row_id"] for r in found.where("rule = 'primary_key'").collect()) == [1, 1, 1]
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
