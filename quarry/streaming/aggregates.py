@@ -27,6 +27,10 @@ from quarry.streaming.sinks import read_current, versioned_writer
 DAILY_KEYS, DAILY_VALUES = ["order_date"], ["total_sales", "lines"]
 MOVEMENT_KEYS, MOVEMENT_VALUES = ["product_id", "change_type"], ["net_quantity", "entries", "last_entry_date"]
 
+# Input read by one micro-batch. Every batch costs the same fixed work per state partition, so batches are bounded by
+# bytes: many small files arrive together instead of making many small batches.
+BATCH_BYTES = 1 << 30
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -57,28 +61,29 @@ def _start(updates: DataFrame, sink: str, checkpoint: str, available_now: bool,
     return writer.start()
 
 
-def _file_stream(spark: SparkSession, schema: str, source: str, files_per_batch: int, name_glob: str | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+def _file_stream(spark: SparkSession, schema: str, source: str, files_per_batch: int | None, name_glob: str | None) -> DataFrame:
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(source)
 
 
 def start_daily_sales(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 8, available_now: bool = True,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = 8, available_now: bool = True,
     name_glob: str | None = None,
 ) -> StreamingQuery:
     """Stream raw sales files from the folder ``source`` (optionally only names matching
-    ``name_glob``) into the daily totals sink."""
+    ``name_glob``) into the daily totals sink, ``files_per_batch`` at a time (None: ``BATCH_BYTES``)."""
     lines = _file_stream(spark, BRONZE_SCHEMAS["crm_sales_details"], source, files_per_batch, name_glob)
     return _start(daily_sales_updates(lines), sink, checkpoint, available_now, "daily_sales")
 
 
 def start_stock_movement(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 8, available_now: bool = True,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True,
     name_glob: str | None = None,
 ) -> StreamingQuery:
-    """Stream ledger files from ``source`` into the per product and type movement sink."""
+    """Stream ledger files from ``source`` into the per product and type movement sink, batched as daily sales are."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
             spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)

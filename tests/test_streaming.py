@@ -56,6 +56,13 @@ def test_stock_movement_counts_redelivered_entries_once(spark, sf0001):
     assert_same_rows(got, batch)
 
 
+def test_small_files_arrive_in_one_batch(spark, sf0001, tmp_path):
+    for name, run in (("stock_entries", S.run_stock_movement),):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(20).write.parquet(f"{tmp_path}/{name}")
+        assert run(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-out").count()
+        assert [p.name for p in (tmp_path / f"{name}-out/sink").glob("batch_id=*")] == ["batch_id=0"]
+
+
 def test_tables_stored_as_folders_of_part_files(spark, sf0001, tmp_path):
     for name in ("crm_sales_details", "stock_entries"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
