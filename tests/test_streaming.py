@@ -57,7 +57,7 @@ def test_stock_movement_counts_redelivered_entries_once(spark, sf0001):
 
 
 def test_small_files_arrive_in_one_batch(spark, sf0001, tmp_path):
-    for name, run in (("stock_entries", S.run_stock_movement),):
+    for name, run in (("crm_sales_details", S.run_daily_sales), ("stock_entries", S.run_stock_movement)):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(20).write.parquet(f"{tmp_path}/{name}")
         assert run(spark, f"{tmp_path}/{name}", f"{tmp_path}/{name}-out").count()
         assert [p.name for p in (tmp_path / f"{name}-out/sink").glob("batch_id=*")] == ["batch_id=0"]
