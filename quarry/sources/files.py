@@ -55,13 +55,17 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).option("inferSchema", True).csv(path)
 
 
+# A file with line breaks inside quotes is read by one task, so exported files stay small.
+CSV_ROWS_PER_FILE = 500_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export with a header row; one folder of part files, written in parallel.
+    """Export with a header row; one folder of part files of at most ``CSV_ROWS_PER_FILE`` rows, written in parallel.
 
     Leading and trailing spaces are kept (Spark's CSV writer trims them unless told not to),
     so padded raw values survive the round trip.
     """
-    (df.write.mode(mode).options(header=True, escape='"', **_TIMESTAMPS)
+    (df.write.mode(mode).options(header=True, escape='"', maxRecordsPerFile=CSV_ROWS_PER_FILE, **_TIMESTAMPS)
      .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 

@@ -72,3 +72,10 @@ def test_awkward_text_survives_and_misfits_fail(spark):
     write_csv(spark.createDataFrame([("1", "a"), ("one", "b")], "id string, name string"), f"{root}/misfit")
     with pytest.raises(Exception):
         load_extracts(spark, {"t": f"{root}/misfit"}, f"{root}/again", {"t": "id bigint, name string"})
+
+
+def test_exports_are_cut_into_files_that_separate_tasks_can_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("quarry.sources.files.CSV_ROWS_PER_FILE", 10)
+    write_csv(spark.range(25).coalesce(1), f"{tmp_path}/t")
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 3
+    assert spark.read.csv(f"{tmp_path}/t", header=True).count() == 25
