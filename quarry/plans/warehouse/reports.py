@@ -72,13 +72,25 @@ def sales_by_product(sales: DataFrame, dim_products_df: DataFrame, customers: Da
     """
     per_order = _fact_rows(sales, customers).groupBy("sls_prd_key", "sls_ord_num").agg(
         F.sum(F.col("sls_sales") * F.col("_w")).alias("_sales"), F.sum(F.col("sls_quantity") * F.col("_w")).alias("_quantity"))
-    prod = dim_products_df.select("product_key", "product_number", "product_name", "category")
-    joined = per_order.join(prod, F.col("sls_prd_key") == F.col("product_number"), "left")
-    return joined.groupBy("product_key", "product_number", "product_name", "category").agg(
+    names = ["product_key", "product_number", "product_name", "category"]
+    prod = dim_products_df.select(*names)
+    matches = F.col("sls_prd_key") == F.col("product_number")
+    # Lines of one product number hold each order once by now; only lines of unknown products can share orders.
+    sold = per_order.groupBy("sls_prd_key").agg(
+        F.sum("_sales").alias("_sales"), F.sum("_quantity").alias("_quantity"), F.count("sls_ord_num").alias("_orders"))
+    known = sold.join(prod, matches).groupBy(*names).agg(
         F.sum("_sales").cast("bigint").alias("total_sales"),
         F.sum("_quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
+        F.max("_orders").cast("bigint").alias("orders"),
     )
+    unknown = per_order.join(prod, matches, "left_anti").agg(
+        F.sum("_sales").cast("bigint").alias("total_sales"),
+        F.sum("_quantity").cast("bigint").alias("total_quantity"),
+        F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
+        F.count(F.lit(1)).alias("_lines"),
+    ).where("_lines > 0")
+    nothing = [F.lit(None).cast(prod.schema[c].dataType).alias(c) for c in names]
+    return known.unionByName(unknown.select(*nothing, "total_sales", "total_quantity", "orders"))
 
 
 def _by_category(sales: DataFrame, products: DataFrame, customers: DataFrame, *by: str) -> DataFrame:

@@ -38,3 +38,8 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf0001):
     plan = _plan(I.movement_value(spark, sf0001))
     assert "PushedFilters: [IsNotNull(entry_date), GreaterThanOrEqual(entry_date" in plan
     assert "ReadSchema: struct<product_id:bigint,change_quantity:bigint,change_type:string,entry_date:date>" in plan
+
+
+def test_best_sellers_do_not_collect_their_orders_again(spark, sf0001):
+    # Orders are unique per product number once lines are summed by both.
+    assert "distinct" not in _plan(W.best_selling_products(spark, sf0001))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans.warehouse import jobs as W
+from quarry.plans.warehouse import reports as R
 from quarry.plans.warehouse import silver as S
 from quarry.plans.warehouse import sql as SQL
 from tests.conftest import assert_same_rows, duck_query
@@ -154,3 +155,13 @@ def test_generic_building_blocks(spark):
     assert sorted(r[0] for r in not_in_join(left, one, "k", "k").collect()) == [2]
     assert not_in_join(left, with_null, "k", "k").count() == 0
     assert not_in_join(left, empty, "k", "k").count() == 3
+
+
+def test_orders_of_unknown_products_count_once(spark):
+    lines = [("o1", "p1", 1, 10, 1), ("o1", "p1", 1, 5, 1), ("o2", "p1", 1, 1, 1), ("o1", "x", 1, 2, 1), ("o1", "y", 1, 3, 1), ("o3", None, 1, 4, 1)]
+    sales = spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_sales int, sls_quantity int")
+    products = spark.createDataFrame([(1, "p1", "n", "c"), (2, "p2", "n", "c")], "product_key bigint, product_number string, product_name string, category string")
+    customers = spark.createDataFrame([(1,)], "customer_id int")
+    got = {r["product_key"]: (r["total_sales"], r["total_quantity"], r["orders"]) for r in R.sales_by_product(sales, products, customers).collect()}
+    assert got == {1: (16, 3, 2), None: (9, 3, 2)}
+    assert R.sales_by_product(sales.where("sls_prd_key = 'p1'"), products, customers).count() == 1
