@@ -8,6 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
+# So many long keys fit into every task's memory.
+BROADCAST_KEYS = 1_000_000
+
 
 def check_key(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> DataFrame:
     """Key values held by more than one row (and, unless ``allow_null``, NULL keys) with counts."""
@@ -103,12 +108,20 @@ def check_cast_roundtrip(df: DataFrame, col: str, to_type: str) -> DataFrame:
 
 
 def count_duplicate_rows(df: DataFrame) -> DataFrame:
-    """total_rows, distinct_rows, duplicate_rows (rows repeating an earlier row in every column)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    ).withColumn("duplicate_rows", F.col("total_rows") - F.col("distinct_rows"))
+    """total_rows, distinct_rows, duplicate_rows (rows repeating an earlier row in every column).
+
+    Rows are first counted by a hash, which takes far less memory than whole rows do; only rows that
+    share their hash with another are then compared in full.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    shared = cut_lineage(df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+    if shared.count() <= BROADCAST_KEYS:
+        shared = F.broadcast(shared)
+    copies = df.join(shared, row_hash == F.col("_hash"), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.lit(df.count()).cast("bigint")
+    repeats = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")
+    return copies.agg(repeats.alias("duplicate_rows")).select(
+        total.alias("total_rows"), (total - F.col("duplicate_rows")).alias("distinct_rows"), "duplicate_rows")
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

@@ -82,3 +82,14 @@ def test_pivot_refuses_repeated_cells(spark):
     assert sorted(map(tuple, A.pivot_unique(cells, ["k"], "c", "v", ["x", "y"]).collect())) == [("a", 1.0, None), ("b", 3.0, None)]
     with pytest.raises(Exception, match="repeated pivot cell"):
         A.pivot_unique(cells.union(cells.where("v = 3")), ["k"], "c", "v", ["x", "y"]).collect()
+
+
+def test_repeated_rows_are_counted_without_grouping_whole_rows(spark):
+    # NULLs leave a hash as it is, so the first three rows share one although only two of them are equal.
+    rows = [(None, 1), (1, None), (None, 1), (2, 2), (None, None), (3, 3), (3, 3), (3, 3)]
+    counted = Q.count_duplicate_rows(spark.createDataFrame(rows, "a int, b int"))
+    assert counted.first().asDict() == {"total_rows": 8, "distinct_rows": 5, "duplicate_rows": 3}
+    # Whole rows are grouped only if another row has their hash.
+    assert "LeftSemi" in counted._jdf.queryExecution().toString()
+    assert Q.count_duplicate_rows(spark.createDataFrame([], "a int, b int")).first().asDict() == {
+        "total_rows": 0, "distinct_rows": 0, "duplicate_rows": 0}
