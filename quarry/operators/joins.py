@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
+# So many numeric keys fit into the memory of every executor.
+BROADCAST_KEYS = 1_000_000
+
 
 def left_enrich(base: DataFrame, lookups: Sequence[tuple[DataFrame, Column | str | list]]) -> DataFrame:
     """Chain of left joins: unmatched base rows stay, repeated lookup keys multiply rows."""
@@ -23,6 +28,13 @@ def inner_join(left: DataFrame, steps: Sequence[tuple[DataFrame, Column | str |
     return out
 
 
+def small_side(keys: DataFrame) -> DataFrame:
+    """Numeric keys that are usually few, computed once; broadcast if they are, so that the rows they are matched
+    with stay where they are. Spark's own estimate of such a derived side is as large as the tables behind it."""
+    found = cut_lineage(keys)
+    return F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
+
+
 def not_in_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """SQL ``left_key NOT IN (SELECT right_key FROM right)`` with its NULL rules.
 

@@ -8,10 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
-
-# So many long keys fit into every task's memory.
-BROADCAST_KEYS = 1_000_000
+from quarry.operators.joins import small_side
 
 
 def check_key(df: DataFrame, keys: Sequence[str], allow_null: bool = False) -> DataFrame:
@@ -114,9 +111,7 @@ def count_duplicate_rows(df: DataFrame) -> DataFrame:
     share their hash with another are then compared in full.
     """
     row_hash = F.xxhash64(*df.columns)
-    shared = cut_lineage(df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
-    if shared.count() <= BROADCAST_KEYS:
-        shared = F.broadcast(shared)
+    shared = small_side(df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
     copies = df.join(shared, row_hash == F.col("_hash"), "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     total = F.lit(df.count()).cast("bigint")
     repeats = F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")

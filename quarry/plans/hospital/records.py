@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import small_side
 from quarry.operators.quality import violation_rows
 from quarry.operators.relational import extract_entity, in_month
 
@@ -71,6 +72,18 @@ def _typed(c: Column, kind: str) -> Column:
     return text.try_cast(kind)
 
 
+def _distinct_rows(part: DataFrame, whole: list[str]) -> DataFrame:
+    """``part.distinct()``, with the text of ``whole`` columns shuffled as numbers wherever that loses nothing."""
+    number = {c: F.col(c).try_cast("bigint") for c in whole}
+    plain = {c: F.coalesce(n.cast("string") == F.col(c), F.lit(False)) for c, n in number.items()}
+    packed = part.select(
+        *[c for c in part.columns if c not in whole],
+        *[F.when(plain[c], number[c]).alias(f"_n_{c}") for c in whole],
+        *[F.when(~plain[c], F.col(c)).alias(f"_t_{c}") for c in whole])
+    return packed.distinct().select(
+        *[F.coalesce(F.col(f"_n_{c}").cast("string"), F.col(f"_t_{c}")).alias(c) if c in whole else F.col(c) for c in part.columns])
+
+
 def split_sheet(wide: DataFrame) -> dict[str, DataFrame]:
     """The seven entity tables of the wide sheet, typed, one row per distinct entity row.
 
@@ -80,10 +93,11 @@ def split_sheet(wide: DataFrame) -> dict[str, DataFrame]:
     out = {}
     for table, (prefix, present, columns) in ENTITIES.items():
         if present:
-            part = extract_entity(wide, prefix, present).distinct()
+            part = extract_entity(wide, prefix, present)
         else:
-            part = wide.select(*[F.col(f"`{prefix}.{c}`").alias(c) for c in columns]).distinct()
-        out[table] = part.select(*[_typed(F.col(src), kind).alias(dst) for src, (dst, kind) in columns.items()])
+            part = wide.select(*[F.col(f"`{prefix}.{c}`").alias(c) for c in columns])
+        rows = _distinct_rows(part, [c for c, (_, kind) in columns.items() if kind == "bigint"])
+        out[table] = rows.select(*[_typed(F.col(src), kind).alias(dst) for src, (dst, kind) in columns.items()])
     return out
 
 
@@ -108,7 +122,9 @@ def table_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     for child, col, parent, pcol in REFERENCES:
         df = tables[child]
         keys = tables[parent].select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-        orphans = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_ref"), "left_anti")
+        # Only the references are shuffled to find the unknown ones; their rows are looked up afterwards.
+        unknown = df.select(F.col(col).alias("_key")).where("_key IS NOT NULL").distinct().join(keys, F.col("_key") == F.col("_ref"), "left_anti")
+        orphans = df.join(small_side(unknown), F.col(col) == F.col("_key"), "left_semi")
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"),
             F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name")))
@@ -128,6 +144,7 @@ def quarantine(tables: Mapping[str, DataFrame], violations: DataFrame) -> tuple[
         key = df.columns[0]
         bad = violations.where((F.col("table_name") == name) & F.col("row_id").isNotNull()).select(
             F.col("row_id").alias(key)).distinct()
+        bad = small_side(bad)
         clean[name] = df.where(F.col(key).isNotNull()).join(bad, key, "left_anti")
         held[name] = df.join(bad, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
     return clean, held

@@ -95,3 +95,27 @@ def test_every_row_of_a_repeated_key_is_reported_without_shuffling_the_rows(spar
     found = H.table_violations(tables)
     assert sorted(r["row_id"] for r in found.where("rule = 'primary_key'").collect()) == [1, 1, 1]
     assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_violations_are_matched_without_shuffling_the_tables(spark):
+    tables = _tables(spark)
+    unknown = spark.createDataFrame([(102, 99, "m3", "d"), (103, None, "m4", "d")], tables["prescriptions"].schema)
+    tables["prescriptions"] = tables["prescriptions"].unionByName(unknown)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with tables so large that Spark does not expect few violations.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        violations = H.table_violations(tables)
+        assert [tuple(r) for r in violations.where("rule = 'foreign_key'").collect()] == [("prescriptions", 102, "foreign_key", "appointment_id")]
+        clean, held = H.quarantine(tables, violations)
+        assert sorted(r[0] for r in clean["prescriptions"].collect()) == [100, 101, 103]
+        assert [r[0] for r in held["prescriptions"].collect()] == [102]
+        assert "SortMergeJoin" not in clean["prescriptions"]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_numbers_written_differently_stay_separate_rows(spark):
+    ids = ["7", "7", "07", " 7", "x", "", None, None]
+    got = H._distinct_rows(spark.createDataFrame([(i, "a") for i in ids], "id string, name string"), ["id"])
+    assert sorted((r["id"] for r in got.collect()), key=str) == sorted(set(ids), key=str)
