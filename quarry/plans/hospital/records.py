@@ -124,7 +124,7 @@ def table_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
         keys = tables[parent].select(F.col(pcol).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
         # Only the references are shuffled to find the unknown ones; their rows are looked up afterwards.
         unknown = df.select(F.col(col).alias("_key")).where("_key IS NOT NULL").distinct().join(keys, F.col("_key") == F.col("_ref"), "left_anti")
-        orphans = df.join(small_side(unknown), F.col(col) == F.col("_key"), "left_semi")
+        orphans = df.join(small_side(unknown), F.col(col) == F.col("_key"))
         parts.append(orphans.select(
             F.lit(child).alias("table_name"), F.col(df.columns[0]).cast("bigint").alias("row_id"),
             F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name")))
